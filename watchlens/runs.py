@@ -400,7 +400,9 @@ def enrich_exports_run(spark: SparkSession, root: str) -> DataFrame:
     t = _inputs(spark, root)
     archive = loads.enrich_exports(spark, t["activity_export"], t["video_items"],
                                    t["channel_items"], f"{base}/archive", f"{base}/coverage")
-    return archive.select(*ENRICHED_COLUMNS)
+    return archive.select("person", "src_file", "src_pos",
+                          *[c for c in ENRICHED_COLUMNS if c not in ("person", "src_file",
+                                                                     "src_pos")])
 
 
 def write_activity_archive_run(spark: SparkSession, root: str) -> DataFrame:
