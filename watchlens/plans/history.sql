@@ -30,21 +30,21 @@ tagged AS (
 ),
 video_dim AS (
     SELECT id AS video_id,
-        arg_max(snippet, fetched_at).categoryId AS category_id,
-        arg_max(snippet, fetched_at).channelId AS channel_id,
-        arg_max(contentDetails, fetched_at).duration AS duration_text,
-        coalesce(nullif(arg_max(snippet, fetched_at).thumbnails.maxres.url, ''),
-                 nullif(arg_max(snippet, fetched_at).thumbnails.high.url, ''),
-                 nullif(arg_max(snippet, fetched_at).thumbnails.medium.url, ''),
-                 nullif(arg_max(snippet, fetched_at).thumbnails."default".url, '')) AS thumbnail_url
+        arg_max_null(snippet, fetched_at).categoryId AS category_id,
+        arg_max_null(snippet, fetched_at).channelId AS channel_id,
+        arg_max_null(contentDetails, fetched_at).duration AS duration_text,
+        coalesce(nullif(arg_max_null(snippet, fetched_at).thumbnails.maxres.url, ''),
+                 nullif(arg_max_null(snippet, fetched_at).thumbnails.high.url, ''),
+                 nullif(arg_max_null(snippet, fetched_at).thumbnails.medium.url, ''),
+                 nullif(arg_max_null(snippet, fetched_at).thumbnails."default".url, '')) AS thumbnail_url
     FROM video_items GROUP BY id
 ),
 channel_dim AS (
     SELECT id AS channel_id,
-        arg_max(snippet, fetched_at).country AS country,
-        coalesce(nullif(arg_max(snippet, fetched_at).thumbnails.high.url, ''),
-                 nullif(arg_max(snippet, fetched_at).thumbnails.medium.url, ''),
-                 nullif(arg_max(snippet, fetched_at).thumbnails."default".url, '')) AS image_url
+        arg_max_null(snippet, fetched_at).country AS country,
+        coalesce(nullif(arg_max_null(snippet, fetched_at).thumbnails.high.url, ''),
+                 nullif(arg_max_null(snippet, fetched_at).thumbnails.medium.url, ''),
+                 nullif(arg_max_null(snippet, fetched_at).thumbnails."default".url, '')) AS image_url
     FROM channel_items GROUP BY id
 ),
 enriched AS (

@@ -1,8 +1,8 @@
 , per_id AS (
     SELECT id,
         count(DISTINCT fetched_at) AS answers,
-        arg_min(struct_pack(c := snippet.categoryId, ch := snippet.channelId, d := contentDetails.duration), fetched_at) AS first_answer,
-        arg_max(struct_pack(c := snippet.categoryId, ch := snippet.channelId, d := contentDetails.duration), fetched_at) AS last_answer
+        arg_min_null(struct_pack(c := snippet.categoryId, ch := snippet.channelId, d := contentDetails.duration), fetched_at) AS first_answer,
+        arg_max_null(struct_pack(c := snippet.categoryId, ch := snippet.channelId, d := contentDetails.duration), fetched_at) AS last_answer
     FROM video_items GROUP BY id
 )
 SELECT id AS video_id, answers,
