@@ -443,3 +443,12 @@ def backfill_content_type_run(spark: SparkSession, root: str) -> DataFrame:
     filled = loads.backfill_content_type(spark, f"{base}/old", archive, t["export_files"],
                                          t["category_list"], f"{base}/filled")
     return filled.select("person", "activity_hash", "content_type")
+
+
+def dashboard_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """Load every export into a fresh store, then write every dashboard report from it."""
+    from watchlens.jobs.dashboard import dashboard_refresh
+    base = scratch_path(spark, "dashboard")
+    _first_load(spark, root, f"{base}/store")
+    return dashboard_refresh(spark, read_history(spark, f"{base}/store"),
+                             categories_from_tables(spark, root), f"{base}/reports")
