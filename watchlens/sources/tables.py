@@ -6,7 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlens.schemas import INPUT_TABLES
 
+# Tables that grow with the data, with the columns their scans are spread by when the files
+# give fewer splits than there are cores. The catalogue tables are spread by id, which is also
+# the key their one-row-per-id aggregation groups by.
+GROWING_TABLES = {
+    "activity_export": ("export_file", "entry_pos"),
+    "video_items": ("id",),
+    "channel_items": ("id",),
+}
+
+
+def spread_scan(spark: SparkSession, df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-partition a scan over all cores when it has fewer partitions than cores.
+
+    A large table has many splits and is returned unchanged. A table stored as one row group
+    would otherwise run every per-row expression before the first shuffle in a single task.
+    Hashing on a row key needs no sort, unlike a round-robin repartition.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the declared schema of that table."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(INPUT_TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_scan(spark, df, GROWING_TABLES[name]) if name in GROWING_TABLES else df
