@@ -52,11 +52,32 @@ def time_range(year: int | str | None = None, date_from: str | dt.date | None =
     return cond
 
 
+def year_partitions(year: int | str | None = None, date_from: str | dt.date | None = None,
+                    date_to: str | dt.date | None = None, column: str = "year") -> Column:
+    """The same bounds on the stored ``year`` partition column, for partition pruning."""
+    cond = F.lit(True)
+    y = parse_year(year)
+    if y is not None:
+        cond = cond & (F.col(column) == y)
+    if date_from is not None:
+        cond = cond & (F.col(column) >= _as_date(date_from).year)
+    if date_to is not None:
+        cond = cond & (F.col(column) <= _as_date(date_to).year)
+    return cond
+
+
 def slice_time(history: DataFrame, year: int | str | None = None,
                date_from: str | dt.date | None = None,
                date_to: str | dt.date | None = None) -> DataFrame:
-    """Rows in a local year and an inclusive local date range, each bound optional."""
-    return history.filter(time_range(year, date_from, date_to))
+    """Rows in a local year and an inclusive local date range, each bound optional.
+
+    On the stored table, which is partitioned by local year, the same bounds also prune
+    partitions.
+    """
+    cond = time_range(year, date_from, date_to)
+    if "year" in history.columns:
+        cond = cond & year_partitions(year, date_from, date_to)
+    return history.filter(cond)
 
 
 def _member(df: DataFrame, column: str, values) -> DataFrame:
