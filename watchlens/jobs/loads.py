@@ -17,6 +17,7 @@ from watchlens.operators.enrich import enrich_activity, enrichment_coverage, tag
 from watchlens.operators.incremental import new_since_bookmark
 from watchlens.operators.normalize import normalize
 from watchlens.operators.validate import passing_rows, validation_rejects, with_reasons
+from watchlens.session import stage
 from watchlens.sources.catalogue import channel_dimension, video_dimension
 from watchlens.sources.exports import read_activity, slug_rejects
 from watchlens.sources.sync_state import bookmarks_from_sync_state
@@ -61,7 +62,7 @@ def load_checked(spark: SparkSession, checked: DataFrame, export_files: DataFram
     if on_invalid not in ("fail", "drop"):
         raise ValueError(f"on_invalid must be 'fail' or 'drop', not {on_invalid!r}")
     load_id = _load_id()
-    batch = checked.checkpoint(eager=True)
+    batch = stage(spark, checked, "load-batch")
     rejects = validation_rejects(batch)
     if on_invalid == "fail" and rejects.limit(1).count() > 0:
         raise InvalidRowsError("rows break the history constraints; see validate_history")
@@ -122,19 +123,20 @@ def full_load(spark: SparkSession, archive: DataFrame, export_files: DataFrame,
 def incremental_load(spark: SparkSession, activity_export: DataFrame, export_files: DataFrame,
                      video_items: DataFrame, channel_items: DataFrame, categories: DataFrame,
                      sync_state: DataFrame, store: str, archive_path: str,
-                     on_invalid: str = "drop") -> DataFrame:
+                     on_invalid: str = "drop", write_report: bool = True) -> DataFrame | None:
     """Enrich, archive and load only rows newer than each person's bookmark.
 
     Bookmarks come from the store, or from the sync state before the store has any. A person
     with an empty delta writes nothing and keeps the old bookmark. Returns per valid person:
-    delta rows, rejected, inserted, skipped and the new bookmark.
+    delta rows, rejected, inserted, skipped and the new bookmark (None when ``write_report``
+    is false).
     """
     rows = read_activity(activity_export)
-    previous = _previous_bookmarks(spark, store, sync_state).checkpoint(eager=True)
+    previous = stage(spark, _previous_bookmarks(spark, store, sync_state), "bookmarks")
     delta = new_since_bookmark(rows, previous)
-    enriched = enrich_rows(delta, video_items, channel_items).checkpoint(eager=True)
+    enriched = stage(spark, enrich_rows(delta, video_items, channel_items), "delta")
     write_activity_archive(spark, enriched, archive_path, mode="append")
-    checked = with_reasons(normalize(enriched), categories).checkpoint(eager=True)
+    checked = with_reasons(normalize(enriched), categories)
     rejects = validation_rejects(checked)
     if on_invalid == "fail" and rejects.limit(1).count() > 0:
         raise InvalidRowsError("rows break the history constraints; see validate_history")
@@ -148,6 +150,8 @@ def incremental_load(spark: SparkSession, activity_export: DataFrame, export_fil
     moved = (previous.join(latest, "person", "full_outer")
              .select("person", F.coalesce("_latest", "last_synced_time").alias("last_synced_time")))
     write_bookmarks(spark, moved, store)
+    if not write_report:
+        return None
     counts = checked.groupBy("person").agg(
         F.count(F.lit(1)).alias("delta_rows"),
         F.count_if(F.size("reasons") > 0).alias("rows_rejected"))

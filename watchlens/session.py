@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,3 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/watchlens-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage: later actions read the staged table instead of recomputing the
+    plan, and a lost executor costs a re-read, not a recomputation. Parquet is columnar and
+    compressed, so the staged copy is smaller than serialized rows and is read with pruning.
+    """
+    path = scratch_path(spark, label)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
