@@ -17,15 +17,12 @@ ACTIVITY_COLUMNS = ["person", "src_file", "src_pos", "header", "title", "title_u
                     "channel_name", "channel_url", "is_ad", "watch_control"]
 
 
-def read_export_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read export files laid out as ``person=<slug>/<name>.json`` under ``path``.
+def parse_export_files(files: DataFrame) -> DataFrame:
+    """Explode whole-file JSON arrays (``value``, ``file_path``) into the activity layout.
 
-    Each file is one UTF-8 JSON array and is read whole, so a file is one task; parallelism
-    comes from having many files. A malformed file fails the read. The result has the
-    ``activity_export`` layout, with the slug taken from the folder name as spelled.
+    The export file is the path from its ``person=<slug>/`` folder on, and the slug is taken
+    from that folder as spelled. A malformed file fails the read.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .text(path).select("value", F.col("_metadata.file_path").alias("file_path")))
     parsed = files.select(
         F.regexp_extract("file_path", r"(person=[^/]+/[^/]+)$", 1).alias("export_file"),
         F.posexplode(F.from_json("value", T.ArrayType(ACTIVITY_ENTRY), {"mode": "FAILFAST"})))
@@ -36,6 +33,17 @@ def read_export_json(spark: SparkSession, path: str) -> DataFrame:
         *[F.col("col")[f.name].alias(f.name) for f in ACTIVITY_ENTRY.fields])
 
 
+def read_export_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read export files laid out as ``person=<slug>/<name>.json`` under ``path``.
+
+    Each file is one UTF-8 JSON array and is read whole, so a file is one task; parallelism
+    comes from having many files. The result has the ``activity_export`` layout.
+    """
+    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+             .text(path).select("value", F.col("_metadata.file_path").alias("file_path")))
+    return parse_export_files(files)
+
+
 def with_person(raw: DataFrame) -> DataFrame:
     """Add the normalised slug, its validity and the raw spelling."""
     slug = normalized_slug(F.col("person"))
