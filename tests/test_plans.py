@@ -17,7 +17,7 @@ REPORTS = ["headline_stats", "content_mix", "videos_per_day", "watch_time", "reg
            "channel_leaderboard", "music_channels", "monthly_top_channel", "channel_race",
            "channel_audience", "global_top_videos", "approx_distinct_counts",
            "duration_quantiles", "heavy_hitter_channels", "late_row_audit",
-           "export_overlap_audit", "lookup_worklist", "build_history"]
+           "export_overlap_audit", "lookup_worklist", "channel_discovery", "country_mix"]
 
 
 def plan_text(df) -> str:

@@ -40,6 +40,8 @@ DASHBOARD_REPORTS: dict[str, Report] = {
     "channel_race": lambda h, v, c: rankings.channel_race(v),
     "channel_profile": lambda h, v, c: channels.channel_profile(v, c),
     "channel_search": lambda h, v, c: channels.channel_search(v),
+    "channel_discovery": lambda h, v, c: channels.channel_discovery(v),
+    "country_mix": lambda h, v, c: overview.country_mix(v),
     "channel_audience": lambda h, v, c: audience.channel_audience(v),
     "global_top_videos": lambda h, v, c: audience.global_top_videos(v),
 }

@@ -212,3 +212,19 @@ def channel_renames(v: DataFrame) -> DataFrame:
     people = rows.groupBy("channel_id").agg(F.count_distinct("person").alias("people"))
     return names.join(people, "channel_id").select(
         "channel_id", "names", "people", "first_seen_last_name")
+
+
+def channel_discovery(v: DataFrame) -> DataFrame:
+    """Per person and local year: channels watched, channels first watched that year, plays.
+
+    A channel's first year is its earliest local year in the person's watched videos, so new
+    channels over all years sum to the person's distinct channels.
+    """
+    per_year = (_with_channel(v).groupBy(*KEY, F.year("time_eat").alias("year"))
+                .agg(F.count(F.lit(1)).alias("_plays")))
+    first = Window.partitionBy(*KEY)
+    marked = per_year.withColumn("_first", F.min("year").over(first))
+    return marked.groupBy("person", "year").agg(
+        F.count(F.lit(1)).alias("channels"),
+        F.count_if(F.col("year") == F.col("_first")).alias("new_channels"),
+        F.sum("_plays").cast("bigint").alias("plays"))

@@ -37,8 +37,13 @@ from watchlens.store.history import read_history
 
 
 def read_activity_run(spark: SparkSession, root: str) -> DataFrame:
-    """Every export row of a valid person with its source file and position."""
-    return activity_from_tables(spark, root).select(*exports.ACTIVITY_COLUMNS)
+    """Every export row of a valid person with its source file and position.
+
+    Rows of invalid slugs are written to a quarantine table first.
+    """
+    raw = read_table(spark, root, "activity_export")
+    exports.slug_rejects(raw).write.mode("error").parquet(scratch_path(spark, "quarantine"))
+    return exports.read_activity(raw).select(*exports.ACTIVITY_COLUMNS)
 
 
 def combine_people_run(spark: SparkSession, root: str) -> DataFrame:
@@ -125,13 +130,23 @@ def normalize_durations_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_history_run(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised rows that break a history constraint, with reasons."""
-    return validate_history(checked_from_tables(spark, root))
+    """Normalised rows that break a history constraint, with reasons.
+
+    The rejected rows are written to a quarantine table, which is returned read back.
+    """
+    path = scratch_path(spark, "quarantine")
+    rejects = validate_history(checked_from_tables(spark, root))
+    rejects.write.mode("error").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def build_history_run(spark: SparkSession, root: str) -> DataFrame:
-    """The de-duplicated history table."""
-    return history_from_tables(spark, root).select("person", *HISTORY_COLUMNS[1:])
+    """The de-duplicated history table, written as Parquet partitioned by local year."""
+    path = scratch_path(spark, "history")
+    history = history_from_tables(spark, root).withColumn("year", F.year("time_eat"))
+    history.write.mode("error").partitionBy("year").parquet(path)
+    return (spark.read.schema(history.schema).parquet(path)
+            .select("person", *HISTORY_COLUMNS[1:]))
 
 
 def watched_videos_run(spark: SparkSession, root: str) -> DataFrame:
@@ -342,9 +357,13 @@ def late_row_audit_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advance_bookmarks_run(spark: SparkSession, root: str) -> DataFrame:
-    from watchlens.store.bookmarks import advance_bookmarks
-    return advance_bookmarks(history_from_tables(spark, root),
-                             bookmarks_from_sync_state(read_table(spark, root, "sync_state")))
+    """Bookmarks moved to each person's latest history instant, written as a new version."""
+    from watchlens.store.bookmarks import advance_bookmarks, read_bookmarks, write_bookmarks
+    store = scratch_path(spark, "bookmarks")
+    moved = advance_bookmarks(history_from_tables(spark, root),
+                              bookmarks_from_sync_state(read_table(spark, root, "sync_state")))
+    write_bookmarks(spark, moved, store)
+    return read_bookmarks(spark, store)
 
 
 def new_since_bookmark_run(spark: SparkSession, root: str) -> DataFrame:
@@ -452,3 +471,13 @@ def dashboard_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     _first_load(spark, root, f"{base}/store")
     return dashboard_refresh(spark, read_history(spark, f"{base}/store"),
                              categories_from_tables(spark, root), f"{base}/reports")
+
+
+def channel_discovery_run(spark: SparkSession, root: str) -> DataFrame:
+    """Channels watched and newly discovered per person and local year."""
+    return channels.channel_discovery(watched_from_tables(spark, root))
+
+
+def country_mix_run(spark: SparkSession, root: str) -> DataFrame:
+    """Watched videos per person and channel country, with shares."""
+    return overview.country_mix(watched_from_tables(spark, root))
