@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlens.jobs import loads
-from watchlens.operators.enrich import (ENRICHED_COLUMNS, enrichment_coverage, lookup_worklist,
-                                        tag_video_ids)
-from watchlens.operators.filters import slice_dimensions, slice_time, watched_videos
+from watchlens.operators.enrich import ENRICHED_COLUMNS, enrichment_coverage, lookup_worklist
+from watchlens.operators.filters import slice_dimensions, slice_time
 from watchlens.operators.incremental import new_since_bookmark
 from watchlens.operators.normalize import (classify_activity, classify_content, key_activity,
-                                           localize_activity, normalize, normalize_durations)
+                                           localize_activity, normalize_durations)
 from watchlens.operators.validate import validate_history, validation_rejects
 from watchlens.plans import audience, audits, channels, overview, rankings
 from watchlens.plans.history import (activity_from_tables, categories_from_tables,
@@ -30,7 +29,6 @@ from watchlens.session import scratch_path
 from watchlens.sources import catalogue, categories, exports
 from watchlens.sources.sync_state import bookmarks_from_sync_state
 from watchlens.sources.tables import read_table
-from watchlens.store.archive import ARCHIVE_COLUMNS
 from watchlens.store.history import read_history
 
 # Ingest and enrichment.
