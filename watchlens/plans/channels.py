@@ -81,25 +81,33 @@ def channel_monthly(v: DataFrame, channel: str | None = None,
             .agg(F.count(F.lit(1)).alias("plays")))
 
 
-def channel_hourly(v: DataFrame, channel: str | None = None) -> DataFrame:
-    """Plays per channel id and local hour, always 24 rows per channel, zero-filled."""
-    rows = _only(_with_channel(v), channel)
+def _hour_arrays(rows: DataFrame) -> DataFrame:
+    """Per (person, channel_id): ``hourly``, 24 play counts indexed by local hour."""
     sparse = (rows.groupBy(*KEY, F.hour("time_eat").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("_plays")))
-    grid = (sparse.select(*KEY).distinct()
-            .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))))
-    return (grid.join(sparse, [*KEY, "hour"], "left")
-            .select(*KEY, "hour", F.coalesce("_plays", F.lit(0)).cast("bigint").alias("plays")))
+              .agg(F.count(F.lit(1)).alias("plays")))
+    return sparse.groupBy(*KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "plays"))).alias("_by_hour")
+    ).select(*KEY, F.transform(F.sequence(F.lit(0), F.lit(23)),
+                               lambda h: F.coalesce(F.col("_by_hour")[h], F.lit(0).cast("bigint")))
+             .alias("hourly"))
 
 
-def channel_rank(v: DataFrame, channel: str | None = None) -> DataFrame:
-    """Each channel id's all-time rank by plays (ties share a rank) and the person's channels.
+def channel_hourly(v: DataFrame, channel: str | None = None) -> DataFrame:
+    """Plays per channel id and local hour, always 24 rows per channel, zero-filled.
+
+    The 24 counts are built per channel from its at most 24 non-empty hours, so no grid of all
+    channels by all hours is joined.
+    """
+    arrays = _hour_arrays(_only(_with_channel(v), channel))
+    return arrays.select(*KEY, F.posexplode("hourly").alias("hour", "plays"))
+
 
-    rank = 1 + channels with more plays. It is computed from the histogram of play counts per
-    person, which has few distinct values even for a person with many channels, instead of a
-    window over all of a person's channels.
+def rank_by_plays(plays: DataFrame) -> DataFrame:
+    """Add ``rank`` (1 + channels with more plays) and ``channels`` to (person, channel_id, plays).
+
+    Ranks come from the histogram of play counts per person, which has few distinct values even
+    for a person with many channels, instead of a window over all of a person's channels.
     """
-    plays = (_with_channel(v).groupBy(*KEY).agg(F.count(F.lit(1)).alias("plays")))
     histogram = plays.groupBy("person", "plays").agg(F.count(F.lit(1)).alias("_n"))
     above = Window.partitionBy("person").orderBy(F.col("plays").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -108,8 +116,16 @@ def channel_rank(v: DataFrame, channel: str | None = None) -> DataFrame:
         "person", "plays",
         (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
         F.sum("_n").over(whole).cast("bigint").alias("channels"))
-    return _only(plays.join(ranks, ["person", "plays"]), channel) \
-        .select(*KEY, "plays", "rank", "channels")
+    return plays.join(ranks, ["person", "plays"])
+
+
+def channel_rank(v: DataFrame, channel: str | None = None) -> DataFrame:
+    """Each channel id's all-time rank by plays (ties share a rank) and the person's channels.
+
+    A drill-down to one channel filters after ranking, so its rank is unchanged.
+    """
+    plays = _with_channel(v).groupBy(*KEY).agg(F.count(F.lit(1)).alias("plays"))
+    return _only(rank_by_plays(plays), channel).select(*KEY, "plays", "rank", "channels")
 
 
 def channel_categories(v: DataFrame, categories: DataFrame, channel: str | None = None,
@@ -139,23 +155,33 @@ def channel_top_videos(v: DataFrame, channel: str | None = None, k: int = 8) ->
 def channel_profile(v: DataFrame, categories: DataFrame, channel: str | None = None) -> DataFrame:
     """One nested row per channel: summary, rank, monthly and hourly series, categories, videos.
 
-    Each part is aggregated to at most one row per channel before the joins, and every nested
-    array is bounded: months of history, 24 hours, 6 categories and 8 videos.
+    The rank reuses the summary's play counts, and the monthly and hourly series come from one
+    aggregate of plays per (channel, month, hour). Every part has at most one row per channel
+    before the joins, and every nested array is bounded: months of history, 24 hours,
+    6 categories and 8 videos. A drill-down filters at the end, after ranking.
     """
-    summary = channel_summary(v, channel)
-    rank = channel_rank(v, channel).select(*KEY, "rank", "channels")
-    monthly = (channel_monthly(v, channel).groupBy(*KEY)
+    rows = _with_channel(v)
+    summary = channel_summary(v)
+    ranked = rank_by_plays(summary.select(*KEY, "plays")).select(*KEY, "rank", "channels")
+    cells = (rows.groupBy(*KEY, period(F.col("time_eat")).alias("period"),
+                          F.hour("time_eat").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("plays")))
+    monthly = (cells.groupBy(*KEY, "period").agg(F.sum("plays").cast("bigint").alias("plays"))
+               .groupBy(*KEY)
                .agg(F.array_sort(F.collect_list(F.struct("period", "plays"))).alias("monthly")))
-    hourly = (channel_hourly(v, channel).groupBy(*KEY)
-              .agg(F.array_sort(F.collect_list(F.struct("hour", "plays"))).alias("_hours"))
-              .select(*KEY, F.transform("_hours", lambda h: h["plays"]).alias("hourly")))
-    cats = (channel_categories(v, categories, channel).groupBy(*KEY)
+    hours = cells.groupBy(*KEY, "hour").agg(F.sum("plays").cast("bigint").alias("plays"))
+    hourly = hours.groupBy(*KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "plays"))).alias("_by_hour")
+    ).select(*KEY, F.transform(F.sequence(F.lit(0), F.lit(23)),
+                               lambda h: F.coalesce(F.col("_by_hour")[h], F.lit(0).cast("bigint")))
+             .alias("hourly"))
+    cats = (channel_categories(v, categories).groupBy(*KEY)
             .agg(F.array_sort(F.collect_list(F.struct("rank", "category_name", "plays")))
                  .alias("_cats"))
             .select(*KEY, F.transform("_cats", lambda c: F.struct(
                 c["category_name"].alias("category_name"), c["plays"].alias("plays")))
                 .alias("categories")))
-    videos = (channel_top_videos(v, channel).groupBy(*KEY)
+    videos = (channel_top_videos(v).groupBy(*KEY)
               .agg(F.array_sort(F.collect_list(F.struct(
                   "rank", "video_id", "plays", "display_title", "title_url",
                   "video_thumbnail_url", "last_watched"))).alias("_videos"))
@@ -163,10 +189,11 @@ def channel_profile(v: DataFrame, categories: DataFrame, channel: str | None = N
                   *[t[f].alias(f) for f in ("video_id", "plays", "display_title", "title_url",
                                             "video_thumbnail_url", "last_watched")]))
                   .alias("top_videos")))
-    profile = (summary.join(rank, KEY, "left").join(monthly, KEY, "left")
+    profile = (summary.join(ranked, KEY, "left").join(monthly, KEY, "left")
                .join(hourly, KEY, "left").join(cats, KEY, "left").join(videos, KEY, "left"))
-    return profile.withColumn(
+    profile = profile.withColumn(
         "top_videos", F.coalesce("top_videos", F.array().cast(videos.schema["top_videos"].dataType)))
+    return _only(profile, channel)
 
 
 def _ilike_pattern(q: str) -> str:
