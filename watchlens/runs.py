@@ -25,12 +25,27 @@ from watchlens.plans.history import (activity_from_tables, categories_from_table
                                      enriched_from_tables, history_from_tables,
                                      tagged_from_tables, watched_from_tables)
 from watchlens.schemas import HISTORY_COLUMNS
-from watchlens.session import scratch_path
+from watchlens.session import scratch_path, stage
 from watchlens.sources import catalogue, categories, exports
 from watchlens.sources.sync_state import bookmarks_from_sync_state
 from watchlens.sources.tables import read_table
 from watchlens.store.history import read_history
 
+def staged_watched(spark: SparkSession, root: str) -> DataFrame:
+    """The watched videos, written once under the checkpoint folder and read back.
+
+    Reports that read the watched set in several branches use this: each branch prunes
+    different columns, so Spark cannot share one computation of the history between them,
+    and would otherwise rebuild it from the raw tables once per branch.
+    """
+    return stage(spark, watched_from_tables(spark, root), "watched")
+
+
+def staged_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history, written once under the checkpoint folder and read back."""
+    return stage(spark, history_from_tables(spark, root), "history")
+
+
 # Ingest and enrichment.
 
 
@@ -189,7 +204,7 @@ def content_mix_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def videos_per_day_run(spark: SparkSession, root: str) -> DataFrame:
-    return overview.videos_per_day(history_from_tables(spark, root))
+    return overview.videos_per_day(staged_history(spark, root))
 
 
 def watch_time_run(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +260,7 @@ def channel_top_videos_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_profile_run(spark: SparkSession, root: str) -> DataFrame:
-    return channels.channel_profile(watched_from_tables(spark, root),
+    return channels.channel_profile(staged_watched(spark, root),
                                     categories_from_tables(spark, root))
 
 
@@ -255,7 +270,7 @@ def channel_search_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_renames_run(spark: SparkSession, root: str) -> DataFrame:
-    return channels.channel_renames(watched_from_tables(spark, root))
+    return channels.channel_renames(staged_watched(spark, root))
 
 
 # Rankings.
@@ -291,20 +306,20 @@ def music_videos_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_leaderboard_run(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.channel_leaderboard(watched_from_tables(spark, root),
+    return rankings.channel_leaderboard(staged_watched(spark, root),
                                         categories_from_tables(spark, root))
 
 
 def music_channels_run(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.music_channels(watched_from_tables(spark, root))
+    return rankings.music_channels(staged_watched(spark, root))
 
 
 def monthly_top_channel_run(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.monthly_top_channel(watched_from_tables(spark, root))
+    return rankings.monthly_top_channel(staged_watched(spark, root))
 
 
 def channel_race_run(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.channel_race(watched_from_tables(spark, root))
+    return rankings.channel_race(staged_watched(spark, root))
 
 
 # Reports across people.
@@ -331,7 +346,7 @@ def duration_quantiles_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_hitter_channels_run(spark: SparkSession, root: str) -> DataFrame:
-    return audience.heavy_hitter_channels(watched_from_tables(spark, root))
+    return audience.heavy_hitter_channels(staged_watched(spark, root))
 
 
 # Audits.
