@@ -88,3 +88,21 @@ def test_catalogue_latest_answer_and_best_image(spark):
     got = {r["channel_id"]: r["country"] for r in channel_dimension(channels).collect()}
     assert got == {"UC1": "ke", "UC2": ""}
     assert video_dimension(items).filter(F.col("video_id") == "v1").count() == 1
+
+
+def test_channel_search_keeps_wildcards(spark):
+    from watchlens.plans.channels import channel_search
+    rows = [("p", "UC1", name, None, None) for name in ("Alpha HD", "alpha_x", "A%B", "Beta")]
+    v = spark.createDataFrame(rows, "person string, channel_id string, channel_name string, "
+                                    "channel_image_url string, channel_country string")
+
+    def names(q):
+        return sorted(r["channel_name"] for r in channel_search(v.withColumn(
+            "channel_id", F.col("channel_name")), q=q).collect())
+
+    assert names("a_x") == ["alpha_x"]
+    assert names("a%b") == ["A%B"]
+    assert names("l%h") == ["Alpha HD", "alpha_x"]
+    assert names("a\\_x") == ["alpha_x"]
+    assert names("\\a") == ["A%B", "Alpha HD", "Beta", "alpha_x"]
+    assert names("  ") == ["A%B", "Alpha HD", "Beta", "alpha_x"]
