@@ -133,3 +133,23 @@ def test_normalize_keeps_row_count(spark, root):
 def read_activity_count(spark, root):
     from watchlens.sources.exports import read_activity
     return read_activity(read_table(spark, root, "activity_export")).count()
+
+
+def test_dashboard_refresh_writes_every_report(spark, root, scratch):
+    from tests.comparison import canonical
+    from watchlens.jobs.dashboard import DASHBOARD_REPORTS, dashboard_refresh
+    store = f"{scratch}/store"
+    first_load(spark, root, store)
+    history = read_history(spark, store)
+    cats = read_table(spark, root, "category_list")
+    counts = {r["report"]: r["rows"] for r in dashboard_refresh(
+        spark, history, cats, f"{scratch}/reports").collect()}
+    assert set(counts) == set(DASHBOARD_REPORTS)
+    from watchlens.operators.filters import watched_videos
+    v = watched_videos(history)
+    for name in ("top_channels", "headline_stats", "channel_profile", "country_mix"):
+        direct = DASHBOARD_REPORTS[name](history, v, cats)
+        written = spark.read.parquet(f"{scratch}/reports/{name}")
+        as_rows = sorted(repr(canonical(tuple(r))) for r in written.select(*direct.columns).collect())
+        assert as_rows == sorted(repr(canonical(tuple(r))) for r in direct.collect())
+        assert counts[name] == len(as_rows)

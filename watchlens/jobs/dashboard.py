@@ -1,12 +1,15 @@
 """The nightly dashboard refresh: every report for every person, each written as a table.
 
 Reports read the stored history once per report with pruned columns; nothing is cached
-between them, so memory use does not grow with the number of reports.
+between them, so memory use does not grow with the number of reports. The reports are
+independent Spark jobs and are submitted from a few threads at once, so short jobs overlap
+instead of leaving executors idle between them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +51,23 @@ DASHBOARD_REPORTS: dict[str, Report] = {
 
 
 def dashboard_refresh(spark: SparkSession, history: DataFrame, categories: DataFrame,
-                      out: str, reports: dict[str, Report] | None = None) -> DataFrame:
+                      out: str, reports: dict[str, Report] | None = None,
+                      concurrent_jobs: int = 4) -> DataFrame:
     """Write every report under ``out/<name>`` and return (report, rows) read back."""
     chosen = DASHBOARD_REPORTS if reports is None else reports
     v = watched_videos(history)
-    counts = None
-    for name, build in chosen.items():
+
+    def write(item: tuple[str, Report]) -> tuple[str, str]:
+        name, build = item
         path = f"{out.rstrip('/')}/{name}"
         build(history, v, categories).write.mode("overwrite").parquet(path)
-        written = (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                   .select(F.lit(name).alias("report"), "rows"))
-        counts = written if counts is None else counts.unionByName(written)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        written = list(pool.map(write, chosen.items()))
+    counts = None
+    for name, path in written:
+        rows = (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("report"), "rows"))
+        counts = rows if counts is None else counts.unionByName(rows)
     return counts
