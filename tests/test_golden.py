@@ -175,3 +175,22 @@ def test_row_without_time_fails_the_default_mode(spark, tables, scratch):
                               tables["channels"], tables["categories"], tables["sync"], store,
                               on_invalid="drop").first()
     assert (report["rows_read"], report["rows_rejected"], report["rows_inserted"]) == (16, 1, 14)
+
+
+def test_watch_time_for_one_year_by_month(history):
+    rows = [(r["year"], r["month"], r["total_seconds"], float(r["avg_seconds"]), r["videos"])
+            for r in overview.watch_time(watched_videos(history), year=2024).collect()]
+    assert rows == [(2024, 1, 400, 133.3, 3)]
+    with pytest.raises(ValueError):
+        overview.watch_time(watched_videos(history), year="last")
+
+
+def test_mean_is_rounded_once(spark):
+    t = dt.datetime(2024, 5, 1, 12, 0)
+    plays = ([("p", t, 100)] + [("p", t, 0)] * 2000
+             + [("q", t, 1)] + [("q", t, 0)] * 19
+             + [("r", t, 3)] + [("r", t, 0)] * 1)
+    v = spark.createDataFrame(plays, "person string, time_eat timestamp_ntz, "
+                                     "video_duration_seconds int")
+    got = {r["person"]: str(r["avg_seconds"]) for r in overview.watch_time(v).collect()}
+    assert got == {"p": "0.0", "q": "0.1", "r": "1.5"}
