@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlens.functions.text import video_id_from_url
-from watchlens.operators.joins import bounded_broadcast, spread_null_key
+from watchlens.operators.joins import spread_null_key
 
 
 def tag_video_ids(rows: DataFrame) -> DataFrame:
@@ -92,7 +92,9 @@ def lookup_worklist(tagged: DataFrame, videos: DataFrame, batch_size: int = 50,
                             F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     numbered = work.withColumn(
         "n_in_bucket", F.row_number().over(Window.partitionBy("kind", "bucket").orderBy("id")))
-    return (numbered.join(bounded_broadcast(offsets, 2 * buckets), ["kind", "bucket"])
+    # One row per (kind, bucket): at most 2 * buckets rows whatever the data, so broadcasting
+    # it needs no size check (a check would compute the whole worklist once more).
+    return (numbered.join(F.broadcast(offsets), ["kind", "bucket"])
             .select("kind", "id",
                     F.floor((F.col("offset") + F.col("n_in_bucket") - 1) / batch_size)
                     .cast("bigint").alias("batch")))
