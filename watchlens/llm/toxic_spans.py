@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(r"[^\W\d_]+")
 MOSTLY = 0.7  # share of a marked word's documents that are toxic
 EVIDENCE = 25.0  # twice the log-likelihood ratio that a marked word needs
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 6_000
 WINDOW = 64
 STEM = 5
-CHUNK = 2_000_000
+CHUNK = 500_000
 
 
 class TokenField(NamedTuple):
@@ -52,11 +52,11 @@ def _ids(tokens: list[str], words: dict[str, int]) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, tokens), np.int32, len(tokens))
 
 
-def marked_words(texts: list[list[str]], toxic: np.ndarray) -> list[str]:
+def marked_words(texts: list[str], toxic: np.ndarray) -> list[str]:
     """Words and stems found in toxic documents beyond chance, and mostly in these."""
     seen, bad = Counter(), Counter()
-    for words, label in zip(texts, toxic):
-        distinct = set(words)
+    for text, label in zip(texts, toxic):
+        distinct = set(_tokens(text))
         distinct |= set(map(_stem, distinct))
         seen.update(distinct)
         if label:
@@ -154,9 +154,8 @@ def _fit_document(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 def fit_field(texts: list[str], toxic: np.ndarray) -> TokenField:
     """Learns the field from labelled documents."""
-    tokens = [_tokens(text) for text in texts]
-    words = {word: i + 1 for i, word in enumerate(marked_words(tokens, toxic))}
-    ids = [_ids(doc, words) for doc in tokens]
+    words = {word: i + 1 for i, word in enumerate(marked_words(texts, toxic))}
+    ids = [_ids(_tokens(text), words) for text in texts]
     sequences, labels = [], []
     for doc, label in zip(ids, toxic):
         hits = np.nonzero(doc)[0]
