@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 6_000
 WINDOW = 256
 OVERLAP = 3
 WIDTHS = (2, 3, 4)
@@ -115,15 +115,17 @@ def train_network(windows: np.ndarray, labels: np.ndarray, languages: list[str],
 
 
 def learn_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork | None:
-    """Trains on at most ``rows`` labelled documents, chosen by a hash of their text.
+    """Trains on at most ``rows`` labelled documents, chosen by a hash.
 
-    ``docs`` has text and lang and holds training documents only. Every chosen document gives up to
-    four of its windows. Without a labelled text there is no network.
+    ``docs`` has doc_id, text and lang and holds training documents only. Every chosen document gives
+    up to four of its windows. Without a labelled text there is no network.
     """
-    sample = docs.where("lang is not null and text rlike '\\\\p{L}'").orderBy(
-        F.xxhash64("text"), "lang").limit(rows).select("text", "lang").toPandas()
-    if sample.empty:
+    known = docs.where("lang is not null and text rlike '\\\\p{L}'").select(
+        "text", "lang", F.xxhash64("doc_id", "text").alias("place"))
+    last = known.select("place").orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    if last is None:
         return None
+    sample = known.where(F.col("place") <= last).limit(rows).toPandas()
     languages = sorted(sample["lang"].unique())
     windows, labels = [], []
     for text, language in zip(sample["text"], sample["lang"]):

@@ -189,14 +189,15 @@ def _inferred(ids: list[np.ndarray], field: TokenField
 
 
 def learn_field(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> TokenField:
-    """Fits the field on at most ``rows`` labelled documents, chosen by a hash of their text.
+    """Fits the field on at most ``rows`` labelled documents, chosen by a hash of their doc_id.
 
     ``labels`` has doc_id and toxic, for training documents only. Null texts and labels are left
-    out.
+    out. Only the chosen texts leave the table.
     """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("y"))
-    sample = docs.select("doc_id", "text").where("text is not null").join(known, "doc_id").orderBy(
-        F.xxhash64("text"), "y").limit(rows).select("text", "y").toPandas()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "y").limit(rows)
+    sample = docs.select("doc_id", "text").where("text is not null").join(
+        F.broadcast(chosen), "doc_id").limit(rows).select("text", "y").toPandas()
     return fit_field(sample["text"].tolist(), sample["y"].to_numpy())
 
 
