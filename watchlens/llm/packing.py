@@ -8,9 +8,11 @@ again, until every group meets its bound or a round saves nothing.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,33 +26,71 @@ SEQUENCE = 4096
 SEPARATOR = 1
 GROUP_PIECES = 50_000
 KNOWN_WORDS = 400_000
+SIGNS = b"!#$%&*+,-./:;<=>?@^_`|~()[]{}"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokens:
-    """The ids of words, as little-endian 32-bit bytes, with the recent ones remembered.
+    """The ids of words, as little-endian 32-bit bytes, with many words remembered.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are those
-    of its words in a row. Texts and words are UTF-8.
+    of its words in a row. It also parts letters and digits from the signs that follow them. Texts and
+    words are UTF-8.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
-        for text in texts:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            words = text.split()
-            new = list(set(words).difference(self.known))
-            for word, found in zip(new, self.tokenizer.encode_batch(
-                    [word.decode() for word in new], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+        self.known: dict[bytes, bytes] = {b"": b""}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items()
+                        if token.endswith("</w>")]] = True
+
+    def _encode_together(self, words: list[str]) -> bool:
+        """Encodes words of letters as one text; false if they can't be told apart in its ids."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return False
+        start, data = 0, ids.tobytes()
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.known[word.encode()] = data[start:end]
+            start = end
+        return True
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {}
+        for word in words:
+            stem = word.rstrip(SIGNS)
+            parts[word] = (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
+        unseen = [part.decode() for part in {part for pair in parts.values() for part in pair}
+                  .difference(self.known)]
+        letters = [part for part in unseen if part.isalpha()]
+        if letters and self._encode_together(letters):
+            unseen = [part for part in unseen if not part.isalpha()]
+        for part, found in zip(unseen, self.tokenizer.encode_batch_fast(
+                unseen, add_special_tokens=False)):
+            self.known[part.encode()] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, signs) in parts.items():
+            self.known[word] = self.known[stem] + self.known[signs]
+
+    def encode(self, text: bytes) -> bytes:
+        if len(self.known) > KNOWN_WORDS:  # the words learnt first are the common ones
+            self.known = dict(itertools.islice(self.known.items(), KNOWN_WORDS // 4))
+        words = text.lower().split()
+        new = set(words).difference(self.known)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@functools.cache
+def word_tokens(path: str) -> WordTokens:
+    """One instance for all tasks that a Python worker runs."""
+    return WordTokens(path)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFrame:
@@ -60,12 +100,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE)
     as little-endian 32-bit integers.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer)
+        tokens = word_tokens(tokenizer)
         for batch in batches:
             rows: list[tuple] = []
-            texts = (text.as_py() or b"" for text in batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(texts)):
-                ids += np.array([SEPARATOR], "<u4").tobytes()
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = tokens.encode(text.as_py() or b"") + np.array([SEPARATOR], "<u4").tobytes()
                 for piece, at in enumerate(range(0, len(ids), 4 * sequence)):
                     part = ids[at:at + 4 * sequence]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
