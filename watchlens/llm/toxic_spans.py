@@ -24,6 +24,7 @@ TOKEN = re.compile(r"[^\W\d_]+")
 MOSTLY = 0.7  # share of a marked word's documents that are toxic
 EVIDENCE = 25.0  # twice the log-likelihood ratio that a marked word needs
 TRAINING_ROWS = 6_000
+DOUBT = 0.2  # lower marginals don't add up, however long a text is
 WINDOW = 64
 STEM = 5
 CHUNK = 500_000
@@ -89,7 +90,7 @@ def chain_marginals(emit: np.ndarray, moves: np.ndarray, lengths: np.ndarray,
     step = np.exp(moves)
     weight = np.exp(emit)
     active = np.searchsorted(-lengths, -np.arange(steps), side="left")
-    forward = np.empty((steps, n))
+    forward = np.zeros((steps, n))
     forward[0] = weight[0] / (1 + weight[0])
     for t in range(1, steps):
         a = active[t]
@@ -116,6 +117,7 @@ def chain_marginals(emit: np.ndarray, moves: np.ndarray, lengths: np.ndarray,
 
 def _document_features(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     inside = np.where(np.arange(len(marginals))[:, None] < lengths, marginals, 0)
+    inside[inside < DOUBT] = 0
     return np.stack([np.ones(len(lengths)), np.log1p(inside.sum(axis=0)), inside.max(axis=0)])
 
 
