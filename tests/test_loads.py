@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from watchlens.functions import parse_instant
 from watchlens.jobs import loads
 from watchlens.operators.normalize import normalize
 from watchlens.operators.validate import passing_rows
 from watchlens.plans.history import checked_from_tables, enriched_from_tables, history_from_tables
 from watchlens.schemas import HISTORY_COLUMNS
+from watchlens.sources.exports import read_activity
 from watchlens.sources.tables import read_table
 from watchlens.store.archive import read_archive, write_activity_archive
 from watchlens.store.bookmarks import latest_version, read_bookmarks
@@ -153,3 +156,51 @@ def test_dashboard_refresh_writes_every_report(spark, root, scratch):
         as_rows = sorted(repr(canonical(tuple(r))) for r in written.select(*direct.columns).collect())
         assert as_rows == sorted(repr(canonical(tuple(r))) for r in direct.collect())
         assert counts[name] == len(as_rows)
+
+
+def _incremental(spark, t, export, scratch, **options):
+    return loads.incremental_load(
+        spark, export, t["export_files"], t["video_items"], t["channel_items"], t["category_list"],
+        t["sync_state"].limit(0), f"{scratch}/store", f"{scratch}/archive", **options)
+
+
+def test_load_repeated_after_a_crash_moves_the_bookmark(spark, root, scratch, monkeypatch):
+    t = tables(spark, root)
+    files = [r["export_file"] for r in t["export_files"].orderBy("exported_at").collect()]
+    newer, older = (t["activity_export"].where(F.col("export_file").isin(part))
+                    for part in (files[len(files) // 2:], files[:len(files) // 2]))
+    for part in (newer, older):
+        _incremental(spark, t, part, f"{scratch}/whole")
+
+    def crash(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(loads, "write_bookmarks", crash)
+        _incremental(spark, t, newer, f"{scratch}/broken")
+    for part in (newer, older):
+        _incremental(spark, t, part, f"{scratch}/broken")
+    assert rows_of(read_history(spark, f"{scratch}/broken/store"), HISTORY_COLUMNS) == rows_of(
+        read_history(spark, f"{scratch}/whole/store"), HISTORY_COLUMNS)
+
+
+def test_empty_delta_writes_nothing(spark, root, scratch):
+    t = tables(spark, root)
+    later = read_activity(t["activity_export"]).select("person").distinct().select(
+        "person", F.lit("last_synced_time").alias("state_key"),
+        F.lit("2100-01-01T00:00:00+00:00").alias("state_value"),
+        F.current_timestamp().alias("updated_at"))
+    timed = t["activity_export"].where(parse_instant(F.col("time")).isNotNull())  # others are rejected
+    report = loads.incremental_load(
+        spark, timed, t["export_files"], t["video_items"], t["channel_items"], t["category_list"], later, f"{scratch}/store", f"{scratch}/archive")
+    assert report.count() and report.agg(F.sum("delta_rows")).first()[0] == 0
+    assert {r["new_bookmark"].year for r in report.collect()} <= {2100, 2099}
+    assert not list(Path(scratch).rglob("*.parquet"))
+
+
+def test_refusing_load_writes_nothing(spark, root, scratch):
+    t = tables(spark, root)
+    with pytest.raises(loads.InvalidRowsError):
+        _incremental(spark, {**t, "category_list": t["category_list"].limit(0)},
+                     t["activity_export"], scratch, on_invalid="fail")
+    assert not list(Path(scratch).rglob("*.parquet"))

@@ -21,7 +21,7 @@ from watchlens.session import stage
 from watchlens.sources.catalogue import channel_dimension, video_dimension
 from watchlens.sources.exports import read_activity, slug_rejects
 from watchlens.sources.sync_state import bookmarks_from_sync_state
-from watchlens.store.archive import read_archive, write_activity_archive
+from watchlens.store.archive import write_activity_archive
 from watchlens.store.bookmarks import advance_bookmarks, read_bookmarks, write_bookmarks
 from watchlens.store.history import append_history, read_history
 
@@ -126,29 +126,33 @@ def incremental_load(spark: SparkSession, activity_export: DataFrame, export_fil
                      on_invalid: str = "drop", write_report: bool = True) -> DataFrame | None:
     """Enrich, archive and load only rows newer than each person's bookmark.
 
-    Bookmarks come from the store, or from the sync state before the store has any. A person
-    with an empty delta writes nothing and keeps the old bookmark. Returns per valid person:
-    delta rows, rejected, inserted, skipped and the new bookmark (None when ``write_report``
-    is false).
+    Bookmarks come from the store, or from the sync state before the store has any. They move to
+    the latest passing row of the delta, so that a load repeated after a crash moves them as far
+    as an unbroken one. An empty delta writes nothing. Returns per valid person: delta rows,
+    rejected, inserted, skipped and the new bookmark (None when ``write_report`` is false).
     """
     rows = read_activity(activity_export)
+    people = rows.select("person").distinct()
     previous = stage(spark, _previous_bookmarks(spark, store, sync_state), "bookmarks")
     delta = new_since_bookmark(rows, previous)
     enriched = stage(spark, enrich_rows(delta, video_items, channel_items), "delta")
-    write_activity_archive(spark, enriched, archive_path, mode="append")
+    if enriched.isEmpty():
+        return (people.join(previous, "person", "left").select(
+            "person", *[F.lit(0).cast("bigint").alias(name) for name in (
+                "delta_rows", "rows_rejected", "rows_inserted", "rows_skipped")],
+            F.col("last_synced_time").alias("new_bookmark")) if write_report else None)
     checked = with_reasons(normalize(enriched), categories)
     rejects = validation_rejects(checked)
-    if on_invalid == "fail" and rejects.limit(1).count() > 0:
+    if on_invalid == "fail" and not rejects.isEmpty():
         raise InvalidRowsError("rows break the history constraints; see validate_history")
+    write_activity_archive(spark, enriched, archive_path, mode="append")
     load_id = _load_id()
-    write_quarantine(rejects, store, load_id)
-    inserted = append_history(
-        spark, passing_rows(checked).join(_landed(export_files), "src_file", "left"), store)
-    touched = inserted.select("person").distinct()
-    latest = (read_history(spark, store).join(touched, "person", "left_semi")
-              .groupBy("person").agg(F.max("time").alias("_latest")))
-    moved = (previous.join(latest, "person", "full_outer")
-             .select("person", F.coalesce("_latest", "last_synced_time").alias("last_synced_time")))
+    write_quarantine(rejects.unionByName(slug_rejects(activity_export)), store, load_id)
+    passing = passing_rows(checked)
+    inserted = append_history(spark, passing.join(_landed(export_files), "src_file", "left"), store)
+    latest = passing.groupBy("person").agg(F.max("time").alias("_latest"))
+    moved = previous.join(latest, "person", "full_outer").select(
+        "person", F.greatest("_latest", "last_synced_time").alias("last_synced_time"))
     write_bookmarks(spark, moved, store)
     if not write_report:
         return None
@@ -156,7 +160,6 @@ def incremental_load(spark: SparkSession, activity_export: DataFrame, export_fil
         F.count(F.lit(1)).alias("delta_rows"),
         F.count_if(F.size("reasons") > 0).alias("rows_rejected"))
     added = inserted.groupBy("person").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    people = rows.select("person").distinct()
     current = read_bookmarks(spark, store)
     report = (people.join(counts, "person", "left").join(added, "person", "left")
               .join(current, "person", "left")
@@ -207,8 +210,3 @@ def backfill_content_type(spark: SparkSession, old_store_path: str, archive: Dat
               .drop("_derived_type"))
     filled.write.mode("error").partitionBy("year").parquet(out_path)
     return spark.read.schema(STORED_HISTORY).parquet(out_path)
-
-
-def archive_rows(spark: SparkSession, archive_path: str) -> DataFrame:
-    """The archive as input rows for :func:`full_load`."""
-    return read_archive(spark, archive_path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchlens.functions import (activity_hash, activity_type, content_type, is_short,
                                  iso_duration_seconds, local_wall_clock, parse_instant)
-from watchlens.schemas import HISTORY_COLUMNS
+from watchlens.schemas import HISTORY_COLUMNS, LOCAL_OFFSET_MINUTES
 
 
 def key_activity(rows: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def classify_content(rows: DataFrame) -> DataFrame:
     })
 
 
-def localize_activity(rows: DataFrame) -> DataFrame:
-    """Add the instant ``time`` and the East Africa wall clock ``time_eat``."""
+def localize_activity(rows: DataFrame, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
+    """Add the instant ``time`` and its wall clock ``time_eat``, by default that of East Africa."""
     return (rows.withColumn("time", parse_instant(F.col("time_text")))
-            .withColumn("time_eat", local_wall_clock(F.col("time"))))
+            .withColumn("time_eat", local_wall_clock(F.col("time"), offset_minutes)))
 
 
 def normalize_durations(rows: DataFrame) -> DataFrame:
@@ -46,10 +46,13 @@ def normalize_durations(rows: DataFrame) -> DataFrame:
                            iso_duration_seconds(F.col("video_duration")))
 
 
-def normalize(enriched: DataFrame) -> DataFrame:
-    """All normalisation stages over enriched rows, one output row per input row."""
+def normalize(enriched: DataFrame, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
+    """All normalisation stages over enriched rows, one output row per input row.
+
+    ``offset_minutes`` is the local time's distance from UTC.
+    """
     return (enriched.transform(key_activity).transform(classify_activity)
-            .transform(classify_content).transform(localize_activity)
+            .transform(classify_content).transform(localize_activity, offset_minutes)
             .transform(normalize_durations))
 
 

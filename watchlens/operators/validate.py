@@ -9,18 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlens.operators.joins import bounded_broadcast
-
 INT_MAX = 2_147_483_647
 
 
 def with_reasons(normalized: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``reasons``: the rules a row breaks, in the order time, category, duration.
-
-    The category dimension is small by nature and is broadcast after a size check.
-    """
-    listed = bounded_broadcast(
-        categories.select(F.col("category_id").alias("_listed_id")).distinct())
+    """Add ``reasons``: the rules a row breaks, in the order time, category, duration."""
+    listed = categories.select(F.col("category_id").alias("_listed_id")).distinct()
     checked = normalized.join(listed, F.col("category_id") == F.col("_listed_id"), "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("time").isNull() | F.col("time_eat").isNull(), F.lit("time")),

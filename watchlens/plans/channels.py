@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from watchlens.functions.text import display_title
 from watchlens.functions.times import period
-from watchlens.operators.joins import bounded_broadcast
 from watchlens.operators.topk import asc, desc, top_k
 from watchlens.schemas import UNCATEGORIZED
 
@@ -31,12 +30,9 @@ def _only(df: DataFrame, channel: str | None) -> DataFrame:
 
 def listed_category_names(v: DataFrame, categories: DataFrame,
                           name_col: str = "listed_name") -> DataFrame:
-    """Add the dimension's name of ``category_id``, null when the id is null or unlisted.
-
-    The dimension is small by nature and is broadcast after a size check.
-    """
-    names = bounded_broadcast(categories.select(
-        F.col("category_id").alias("_cid"), F.col("category_name").alias(name_col)))
+    """Add the dimension's name of ``category_id``, null when the id is null or unlisted."""
+    names = categories.select(F.col("category_id").alias("_cid"),
+                              F.col("category_name").alias(name_col))
     return v.join(names, F.col("category_id") == F.col("_cid"), "left").drop("_cid")
 
 
@@ -198,7 +194,7 @@ def channel_profile(v: DataFrame, categories: DataFrame, channel: str | None = N
 
 def _ilike_pattern(q: str) -> str:
     """``%q%`` keeping ``%`` and ``_`` as wildcards; a backslash escapes only them or itself."""
-    cleaned = re.sub(r"\\(?![%_\\])", "", q)
+    cleaned = re.sub(r"(?s)\\(.?)", lambda pair: pair[0] if pair[1] in set("%_\\") else pair[1], q)
     return f"%{cleaned}%"
 
 

@@ -20,9 +20,3 @@ def upsert_categories(current: DataFrame, updates: DataFrame) -> DataFrame:
     return (current.join(latest, "category_id", "full_outer")
             .select("category_id",
                     F.coalesce("new_name", "category_name").alias("category_name")))
-
-
-def rejected_category_updates(updates: DataFrame) -> DataFrame:
-    """Feed rows that the upsert refuses because the name is null, empty or blank."""
-    return updates.filter(F.col("category_name").isNull()
-                          | F.col("category_name").rlike(r"^\s*$"))
