@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlens.operators.enrich import enrich_activity, enrichment_coverage, tag_video_ids
-from watchlens.operators.incremental import new_since_bookmark
+from watchlens.operators.incremental import new_since_bookmark, new_since_earlier_exports
 from watchlens.operators.normalize import normalize
 from watchlens.operators.validate import passing_rows, validation_rejects, with_reasons
-from watchlens.session import stage
+from watchlens.schemas import BOOKMARKS, ENRICHED_ENTRY
+from watchlens.session import staging
 from watchlens.sources.catalogue import channel_dimension, video_dimension
 from watchlens.sources.exports import read_activity, slug_rejects
+from watchlens.sources.landed_files import broken_files, export_entries
 from watchlens.sources.sync_state import bookmarks_from_sync_state
 from watchlens.store.archive import write_activity_archive
 from watchlens.store.bookmarks import advance_bookmarks, read_bookmarks, write_bookmarks
@@ -44,13 +46,18 @@ def write_quarantine(rejects: DataFrame, store: str, load_id: str) -> None:
      .write.mode("append").parquet(f"{store.rstrip('/')}/quarantine/load={load_id}"))
 
 
-def _previous_bookmarks(spark: SparkSession, store: str, sync_state: DataFrame) -> DataFrame:
+def _previous_bookmarks(spark: SparkSession, store: str,
+                        sync_state: DataFrame | None) -> DataFrame:
     stored = read_bookmarks(spark, store)
-    return stored if stored is not None else bookmarks_from_sync_state(sync_state)
+    if stored is not None:
+        return stored
+    if sync_state is None:
+        return spark.createDataFrame([], BOOKMARKS)
+    return bookmarks_from_sync_state(sync_state)
 
 
 def load_checked(spark: SparkSession, checked: DataFrame, export_files: DataFrame,
-                 sync_state: DataFrame, store: str, on_invalid: str = "fail",
+                 sync_state: DataFrame | None, store: str, on_invalid: str = "fail",
                  refused: DataFrame | None = None) -> DataFrame:
     """Validate, quarantine, append, move bookmarks and report one batch of checked rows.
 
@@ -62,16 +69,18 @@ def load_checked(spark: SparkSession, checked: DataFrame, export_files: DataFram
     if on_invalid not in ("fail", "drop"):
         raise ValueError(f"on_invalid must be 'fail' or 'drop', not {on_invalid!r}")
     load_id = _load_id()
-    batch = stage(spark, checked, "load-batch")
-    rejects = validation_rejects(batch)
-    if on_invalid == "fail" and rejects.limit(1).count() > 0:
-        raise InvalidRowsError("rows break the history constraints; see validate_history")
-    write_quarantine(rejects if refused is None else rejects.unionByName(refused), store, load_id)
-    previous = _previous_bookmarks(spark, store, sync_state)
-    inserted = append_history(spark, passing_rows(batch).join(_landed(export_files), "src_file",
-                                                              "left"), store)
-    write_bookmarks(spark, advance_bookmarks(read_history(spark, store), previous), store)
-    return _write_report(spark, batch, inserted, store, load_id)
+    with staging(spark) as keep:
+        batch = keep(checked, "load-batch")
+        rejects = validation_rejects(batch)
+        if on_invalid == "fail" and not rejects.isEmpty():
+            raise InvalidRowsError("rows break the history constraints; see validate_history")
+        write_quarantine(rejects if refused is None else rejects.unionByName(refused), store,
+                         load_id)
+        previous = _previous_bookmarks(spark, store, sync_state)
+        inserted = append_history(
+            spark, passing_rows(batch).join(_landed(export_files), "src_file", "left"), store, keep)
+        write_bookmarks(spark, advance_bookmarks(read_history(spark, store), previous), store)
+        return _write_report(spark, batch, inserted, store, load_id)
 
 
 def _write_report(spark: SparkSession, batch: DataFrame, inserted: DataFrame, store: str,
@@ -120,57 +129,84 @@ def full_load(spark: SparkSession, archive: DataFrame, export_files: DataFrame,
     return load_checked(spark, checked, export_files, sync_state, store, on_invalid)
 
 
+def load_enriched_files(spark: SparkSession, files: DataFrame, categories: DataFrame, store: str,
+                        sync_state: DataFrame | None = None,
+                        on_invalid: str = "drop") -> DataFrame:
+    """Load landed JSON files whose entries an earlier enrichment completed; returns the load report.
+
+    The metadata is taken as it stands, without a lookup; a category id may be text or a number.
+    Broken files, invalid slugs and refused rows go to the quarantine.
+    """
+    raw = export_entries(files, ENRICHED_ENTRY)
+    rows = read_activity(
+        raw, F.col("videoId").alias("video_id"), F.col("categoryId").alias("category_id"),
+        F.col("videoThumbnailUrl").alias("video_thumbnail_url"),
+        F.col("channelId").alias("channel_id"), F.col("channelImageUrl").alias("channel_image_url"),
+        F.col("channelCountry").alias("channel_country"),
+        F.col("videoDuration").alias("video_duration"))
+    return load_checked(spark, with_reasons(normalize(rows), categories),
+                        files.select(F.col("file_path").alias("export_file"), "landed_at"),
+                        sync_state, store, on_invalid,
+                        refused=slug_rejects(raw).unionByName(broken_files(files)))
+
+
 def incremental_load(spark: SparkSession, activity_export: DataFrame, export_files: DataFrame,
                      video_items: DataFrame, channel_items: DataFrame, categories: DataFrame,
                      sync_state: DataFrame, store: str, archive_path: str,
-                     on_invalid: str = "drop", write_report: bool = True) -> DataFrame | None:
+                     on_invalid: str = "drop", write_report: bool = True,
+                     export_by_export: bool = False) -> DataFrame | None:
     """Enrich, archive and load only rows newer than each person's bookmark.
 
     Bookmarks come from the store, or from the sync state before the store has any. They move to
     the latest passing row of the delta, so that a load repeated after a crash moves them as far
-    as an unbroken one. An empty delta writes nothing. Returns per valid person: delta rows,
+    as an unbroken one. With ``export_by_export`` the result is that of one load per export, in
+    landing order. An empty delta writes nothing. Returns per valid person: delta rows,
     rejected, inserted, skipped and the new bookmark (None when ``write_report`` is false).
     """
     rows = read_activity(activity_export)
     people = rows.select("person").distinct()
-    previous = stage(spark, _previous_bookmarks(spark, store, sync_state), "bookmarks")
-    delta = new_since_bookmark(rows, previous)
-    enriched = stage(spark, enrich_rows(delta, video_items, channel_items), "delta")
-    if enriched.isEmpty():
-        return (people.join(previous, "person", "left").select(
-            "person", *[F.lit(0).cast("bigint").alias(name) for name in (
-                "delta_rows", "rows_rejected", "rows_inserted", "rows_skipped")],
-            F.col("last_synced_time").alias("new_bookmark")) if write_report else None)
-    checked = with_reasons(normalize(enriched), categories)
-    rejects = validation_rejects(checked)
-    if on_invalid == "fail" and not rejects.isEmpty():
-        raise InvalidRowsError("rows break the history constraints; see validate_history")
-    write_activity_archive(spark, enriched, archive_path, mode="append")
-    load_id = _load_id()
-    write_quarantine(rejects.unionByName(slug_rejects(activity_export)), store, load_id)
-    passing = passing_rows(checked)
-    inserted = append_history(spark, passing.join(_landed(export_files), "src_file", "left"), store)
-    latest = passing.groupBy("person").agg(F.max("time").alias("_latest"))
-    moved = previous.join(latest, "person", "full_outer").select(
-        "person", F.greatest("_latest", "last_synced_time").alias("last_synced_time"))
-    write_bookmarks(spark, moved, store)
-    if not write_report:
-        return None
+    previous = _previous_bookmarks(spark, store, sync_state)
+    delta = enrich_rows(new_since_bookmark(rows, previous), video_items, channel_items)
+    with staging(spark) as keep:
+        checked = keep(with_reasons(normalize(delta), categories), "delta")
+        if export_by_export:
+            checked = keep(new_since_earlier_exports(checked, export_files), "delta-by-export")
+        if checked.isEmpty():
+            return (people.join(previous, "person", "left").select(
+                "person", *[F.lit(0).cast("bigint").alias(name) for name in (
+                    "delta_rows", "rows_rejected", "rows_inserted", "rows_skipped")],
+                F.col("last_synced_time").alias("new_bookmark")) if write_report else None)
+        rejects = validation_rejects(checked)
+        if on_invalid == "fail" and not rejects.isEmpty():
+            raise InvalidRowsError("rows break the history constraints; see validate_history")
+        write_activity_archive(spark, checked, archive_path, mode="append", keep=keep)
+        load_id = _load_id()
+        write_quarantine(rejects.unionByName(slug_rejects(activity_export)), store, load_id)
+        passing = passing_rows(checked)
+        inserted = append_history(
+            spark, passing.join(_landed(export_files), "src_file", "left"), store, keep)
+        latest = passing.groupBy("person").agg(F.max("time").alias("_latest"))
+        moved = previous.join(latest, "person", "full_outer").select(
+            "person", F.greatest("_latest", "last_synced_time").alias("last_synced_time"))
+        write_bookmarks(spark, moved, store)
+        if not write_report:
+            return None
+        return _write_delta_report(spark, people, checked, inserted, store, load_id)
+
+
+def _write_delta_report(spark: SparkSession, people: DataFrame, checked: DataFrame,
+                        inserted: DataFrame, store: str, load_id: str) -> DataFrame:
     counts = checked.groupBy("person").agg(
         F.count(F.lit(1)).alias("delta_rows"),
         F.count_if(F.size("reasons") > 0).alias("rows_rejected"))
     added = inserted.groupBy("person").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    current = read_bookmarks(spark, store)
-    report = (people.join(counts, "person", "left").join(added, "person", "left")
-              .join(current, "person", "left")
-              .select("person",
-                      F.coalesce("delta_rows", F.lit(0)).cast("bigint").alias("delta_rows"),
-                      F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-                      F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"),
-                      (F.coalesce("delta_rows", F.lit(0)) - F.coalesce("rows_rejected", F.lit(0))
-                       - F.coalesce("rows_inserted", F.lit(0))).cast("bigint")
-                      .alias("rows_skipped"),
-                      F.col("last_synced_time").alias("new_bookmark")))
+    filled = (people.join(counts, "person", "left").join(added, "person", "left")
+              .na.fill(0, ["delta_rows", "rows_rejected", "rows_inserted"])
+              .join(read_bookmarks(spark, store), "person", "left"))
+    skipped = F.col("delta_rows") - F.col("rows_rejected") - F.col("rows_inserted")
+    report = filled.select("person", "delta_rows", "rows_rejected", "rows_inserted",
+                           skipped.alias("rows_skipped"),
+                           F.col("last_synced_time").alias("new_bookmark"))
     path = f"{store.rstrip('/')}/reports/load={load_id}"
     report.write.mode("error").parquet(path)
     return spark.read.parquet(path)

@@ -20,14 +20,16 @@ def tag_video_ids(rows: DataFrame) -> DataFrame:
 
 
 def enrich_activity(tagged: DataFrame, videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """Attach video metadata by id, then channel metadata by the video's channel id.
+    """Attach video metadata by id, and channel metadata by the video's channel id.
 
+    The two dimensions are joined first, so the much larger activities are shuffled once.
     A video hit copies all four video fields, nulls included; a miss leaves all six metadata
     columns null. The row count never changes because both dimensions have one row per id.
     ``video_found`` and ``channel_found`` record the hits for coverage reports.
     """
     video_side = videos.select(
         F.col("video_id").alias("_video_key"),
+        spread_null_key(F.col("channel_id"), F.col("video_id")).alias("_channel_key"),
         F.col("category_id"),
         F.col("thumbnail_url").alias("video_thumbnail_url"),
         F.col("channel_id"),
@@ -38,16 +40,11 @@ def enrich_activity(tagged: DataFrame, videos: DataFrame, channels: DataFrame) -
         F.col("image_url").alias("channel_image_url"),
         F.col("country").alias("channel_country"),
         F.lit(True).alias("channel_found"))
-    row_id = (F.col("src_file"), F.col("src_pos"))
-    first_hop = (tagged
-                 .withColumn("_video_key", spread_null_key(F.col("video_id"), *row_id))
-                 .join(video_side, "_video_key", "left")
-                 .drop("_video_key"))
-    second_hop = (first_hop
-                  .withColumn("_channel_key", spread_null_key(F.col("channel_id"), *row_id))
-                  .join(channel_side, "_channel_key", "left")
-                  .drop("_channel_key"))
-    return second_hop.withColumns({
+    metadata = video_side.join(channel_side, "_channel_key", "left").drop("_channel_key")
+    video_key = spread_null_key(F.col("video_id"), F.col("src_file"), F.col("src_pos"))
+    enriched = (tagged.withColumn("_video_key", video_key)
+                .join(metadata, "_video_key", "left").drop("_video_key"))
+    return enriched.withColumns({
         "video_found": F.coalesce("video_found", F.lit(False)),
         "channel_found": F.coalesce("channel_found", F.lit(False)),
     })

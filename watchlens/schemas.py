@@ -24,6 +24,19 @@ ACTIVITY_ENTRY = T.StructType([
     T.StructField("products", T.ArrayType(T.StringType())),
 ])
 
+# Export entries that an earlier enrichment completed with these catalogue answers.
+ENRICHED_ENTRY = T.StructType(list(ACTIVITY_ENTRY.fields) + [
+    T.StructField(name, T.StringType()) for name in (
+        "videoId", "categoryId", "videoThumbnailUrl", "channelId", "channelImageUrl",
+        "channelCountry", "videoDuration")])
+
+# Landed JSON files, one row each.
+LANDED_FILES = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
 ACTIVITY_EXPORT = T.StructType(
     [T.StructField("person", T.StringType()),
      T.StructField("export_file", T.StringType()),
@@ -88,6 +101,8 @@ INPUT_TABLES = {
     "sync_state": SYNC_STATE,
     "category_list": CATEGORY_LIST,
     "category_updates": CATEGORY_UPDATES,
+    "raw_files": LANDED_FILES,
+    "enriched_files": LANDED_FILES,
 }
 
 # The stored history table: one row per (person, activity_hash).

@@ -7,6 +7,8 @@ conversion of instants for display still use it, so sessions built here pin it t
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +68,26 @@ def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     df.write.mode("error").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``stage(df, label)`` whose tables are removed when the block ends.
+
+    A DataFrame that reads them is of no use afterwards, so a job returns what it stored instead.
+    """
+    paths = []
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        path = scratch_path(spark, label)
+        paths.append(path)
+        df.write.mode("error").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        sc = spark.sparkContext
+        for path in paths:
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)

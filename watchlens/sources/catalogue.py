@@ -15,33 +15,32 @@ def _first_image(thumbnails: Column, sizes: tuple[str, ...]) -> Column:
     return F.coalesce(*[F.nullif(thumbnails[size]["url"], F.lit("")) for size in sizes])
 
 
-def _latest_answer(items: DataFrame, *fields: str) -> DataFrame:
-    """One row per id carrying the fields of the answer with the latest ``fetched_at``."""
-    return (items.groupBy("id")
-            .agg(F.max_by(F.struct(*fields), "fetched_at").alias("answer"))
-            .select("id", "answer.*"))
+def _latest_answer(items: DataFrame, id_name: str, **fields: Column) -> DataFrame:
+    """One row per id with the named fields of the answer with the latest ``fetched_at``.
+
+    Each field is picked by itself, so the scan leaves out the fields that nobody reads.
+    """
+    return items.groupBy(F.col("id").alias(id_name)).agg(
+        *[F.max_by(value, "fetched_at").alias(name) for name, value in fields.items()])
 
 
 def video_dimension(video_items: DataFrame) -> DataFrame:
     """video_id, category_id, channel_id, duration_text and the best thumbnail."""
-    latest = _latest_answer(video_items, "snippet", "contentDetails")
-    return latest.select(
-        F.col("id").alias("video_id"),
-        F.col("snippet.categoryId").alias("category_id"),
-        F.col("snippet.channelId").alias("channel_id"),
-        F.col("contentDetails.duration").alias("duration_text"),
-        _first_image(F.col("snippet.thumbnails"), ("maxres", "high", "medium", "default"))
-        .alias("thumbnail_url"))
+    return _latest_answer(
+        video_items, "video_id",
+        category_id=F.col("snippet.categoryId"),
+        channel_id=F.col("snippet.channelId"),
+        duration_text=F.col("contentDetails.duration"),
+        thumbnail_url=_first_image(F.col("snippet.thumbnails"),
+                                   ("maxres", "high", "medium", "default")))
 
 
 def channel_dimension(channel_items: DataFrame) -> DataFrame:
     """channel_id, country as sent and the best avatar."""
-    latest = _latest_answer(channel_items, "snippet")
-    return latest.select(
-        F.col("id").alias("channel_id"),
-        F.col("snippet.country").alias("country"),
-        _first_image(F.col("snippet.thumbnails"), ("high", "medium", "default"))
-        .alias("image_url"))
+    return _latest_answer(
+        channel_items, "channel_id",
+        country=F.col("snippet.country"),
+        image_url=_first_image(F.col("snippet.thumbnails"), ("high", "medium", "default")))
 
 
 def metadata_refetch_changes(video_items: DataFrame) -> DataFrame:

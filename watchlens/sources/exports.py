@@ -8,40 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from watchlens.functions.slugs import is_valid_slug, normalized_slug
-from watchlens.schemas import ACTIVITY_ENTRY, AD_MARKER, WATCH_HISTORY_CONTROL
+from watchlens.schemas import AD_MARKER, WATCH_HISTORY_CONTROL
+from watchlens.sources.landed_files import export_entries, landed_texts
 
 ACTIVITY_COLUMNS = ["person", "src_file", "src_pos", "header", "title", "title_url", "time_text",
                     "channel_name", "channel_url", "is_ad", "watch_control"]
 
 
-def parse_export_files(files: DataFrame) -> DataFrame:
-    """Explode whole-file JSON arrays (``value``, ``file_path``) into the activity layout.
-
-    The export file is the path from its ``person=<slug>/`` folder on, and the slug is taken
-    from that folder as spelled. A malformed file fails the read.
-    """
-    parsed = files.select(
-        F.regexp_extract("file_path", r"(person=[^/]+/[^/]+)$", 1).alias("export_file"),
-        F.posexplode(F.from_json("value", T.ArrayType(ACTIVITY_ENTRY), {"mode": "FAILFAST"})))
-    return parsed.select(
-        F.regexp_extract("export_file", r"^person=([^/]+)/", 1).alias("person"),
-        "export_file",
-        F.col("pos").cast("int").alias("entry_pos"),
-        *[F.col("col")[f.name].alias(f.name) for f in ACTIVITY_ENTRY.fields])
-
-
 def read_export_json(spark: SparkSession, path: str) -> DataFrame:
     """Read export files laid out as ``person=<slug>/<name>.json`` under ``path``.
 
-    Each file is one UTF-8 JSON array and is read whole, so a file is one task; parallelism
-    comes from having many files. The result has the ``activity_export`` layout.
+    Each file is one UTF-8 JSON array and is read whole, so a file is one task and must stay below
+    2 GB; parallelism comes from having many files. The result has the ``activity_export`` layout.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .text(path).select("value", F.col("_metadata.file_path").alias("file_path")))
-    return parse_export_files(files)
+    return export_entries(landed_texts(spark.read, path))
 
 
 def with_person(raw: DataFrame) -> DataFrame:
@@ -58,8 +40,8 @@ def _first_subtitle(field: str) -> Column:
     return F.get(F.col("subtitles"), 0)[field]
 
 
-def entry_columns(raw: DataFrame) -> DataFrame:
-    """Flatten one export row into the typed columns the loaders use."""
+def entry_columns(raw: DataFrame, *more: Column) -> DataFrame:
+    """Flatten one export row into the typed columns the loaders use, and add ``more``."""
     return raw.select(
         "person", "person_raw",
         F.col("export_file").alias("src_file"),
@@ -73,15 +55,16 @@ def entry_columns(raw: DataFrame) -> DataFrame:
         .alias("is_ad"),
         F.coalesce(F.array_contains("activityControls", WATCH_HISTORY_CONTROL), F.lit(False))
         .alias("watch_control"),
+        *more,
     )
 
 
-def read_activity(raw: DataFrame) -> DataFrame:
+def read_activity(raw: DataFrame, *more: Column) -> DataFrame:
     """Rows of people with a valid slug, flattened; repeated entries are all kept.
 
     ``person_raw`` keeps the spelling as exported so that later rejections can name it.
     """
-    return entry_columns(with_person(raw).filter("slug_valid"))
+    return entry_columns(with_person(raw).filter("slug_valid"), *more)
 
 
 def slug_rejects(raw: DataFrame) -> DataFrame:
