@@ -19,18 +19,20 @@ from watchlens.operators.incremental import new_since_bookmark
 from watchlens.operators.normalize import (classify_activity, classify_content, key_activity,
                                            localize_activity, normalize_durations)
 from watchlens.operators.validate import validate_history, validation_rejects
-from watchlens.plans import audience, audits, channels, overview, rankings
+from watchlens.jobs.rezone import rezone_history
+from watchlens.plans import audience, audits, channels, overview, rankings, sittings
 from watchlens.plans.history import (activity_from_tables, categories_from_tables,
                                      checked_from_tables, dimensions_from_tables,
                                      enriched_from_tables, history_from_tables,
                                      tagged_from_tables, watched_from_tables)
 from watchlens.schemas import HISTORY_COLUMNS
 from watchlens.session import scratch_path, stage
-from watchlens.sources import catalogue, categories, exports
+from watchlens.sources import catalogue, categories, exports, landed_files
 from watchlens.sources.sync_state import bookmarks_from_sync_state
 from watchlens.sources.tables import read_table
 from watchlens.store.history import read_history
 
+
 def staged_watched(spark: SparkSession, root: str) -> DataFrame:
     """The watched videos, written once under the checkpoint folder and read back.
 
@@ -494,3 +496,57 @@ def channel_discovery_run(spark: SparkSession, root: str) -> DataFrame:
 def country_mix_run(spark: SparkSession, root: str) -> DataFrame:
     """Watched videos per person and channel country, with shares."""
     return overview.country_mix(watched_from_tables(spark, root))
+
+
+def viewing_sessions_run(spark: SparkSession, root: str) -> DataFrame:
+    """Sittings of watched videos with pauses of at most 30 minutes."""
+    return sittings.viewing_sessions(staged_watched(spark, root))
+
+
+def search_outcomes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every search with the video watched next, if any within 30 minutes."""
+    return sittings.search_outcomes(history_from_tables(spark, root))
+
+
+def watch_time_by_month_run(spark: SparkSession, root: str) -> DataFrame:
+    """Length of the videos watched in 2024, month by month."""
+    return overview.watch_time(watched_from_tables(spark, root), year=2024)
+
+
+def channel_drilldown_run(spark: SparkSession, root: str) -> DataFrame:
+    """The profile of the most-watched channel of all, for everyone who watched it."""
+    watched = staged_watched(spark, root)
+    top = (watched.filter(F.col("channel_id").isNotNull()).groupBy("channel_id").count()
+           .orderBy(F.col("count").desc(), "channel_id").first())
+    return channels.channel_profile(watched, categories_from_tables(spark, root),
+                                    channel=top["channel_id"] if top else "")
+
+
+def rezone_history_run(spark: SparkSession, root: str) -> DataFrame:
+    """The history with New York wall-clock times, written by local year and read back."""
+    rezoned = rezone_history(spark, history_from_tables(spark, root), "America/New_York",
+                             scratch_path(spark, "rezoned"))
+    return rezoned.select("person", "activity_hash", "time", "time_local")
+
+
+# Landed JSON files.
+
+
+def read_export_files_run(spark: SparkSession, root: str) -> DataFrame:
+    """The entries of every sound export file; broken files go to a quarantine table."""
+    files = read_table(spark, root, "raw_files")
+    landed_files.broken_files(files).write.mode("error").parquet(scratch_path(spark, "quarantine"))
+    return landed_files.export_entries(files)
+
+
+def check_landed_files_run(spark: SparkSession, root: str) -> DataFrame:
+    """For each landed export file, whether it can be loaded and what it spans."""
+    return landed_files.check_landed_files(read_table(spark, root, "raw_files"))
+
+
+def load_enriched_files_run(spark: SparkSession, root: str) -> DataFrame:
+    """The history after loading the already enriched files into a fresh store."""
+    store = scratch_path(spark, "store")
+    loads.load_enriched_files(spark, read_table(spark, root, "enriched_files"),
+                              read_table(spark, root, "category_list"), store)
+    return read_history(spark, store).select("person", *HISTORY_COLUMNS[1:])
