@@ -82,7 +82,10 @@ def test_toxic_words_are_found_and_marked(spark, odd_docs, no_docs):
         assert marked <= {"grumbo", "flarn"} and bool(marked) == bool(toxic)
     assert toxic_spans.drop_toxic(odd_docs, field).count() == odd_docs.count()
     assert toxic_spans.score_toxicity(no_docs, field).count() == 0
-    assert toxic_spans.learn_field(no_docs, table.limit(0)).words == {}
+    unlearnt = toxic_spans.learn_field(no_docs, table.limit(0))
+    assert unlearnt.words == {}
+    assert toxic_spans.drop_toxic(odd_docs, unlearnt).count() == odd_docs.count()
+    assert toxic_spans.score_toxicity(odd_docs, unlearnt).where("size(spans) > 0").count() == 0
 
 
 def test_chain_marginals_equal_enumeration():

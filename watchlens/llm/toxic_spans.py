@@ -28,6 +28,7 @@ DOUBT = 0.2  # lower marginals don't add up, however long a text is
 WINDOW = 64
 STEM = 5
 CHUNK = 500_000
+CLEAN = -4.0  # log weight of the toxic state where nothing could be learnt
 
 
 class TokenField(NamedTuple):
@@ -155,7 +156,10 @@ def _fit_document(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def fit_field(texts: list[str], toxic: np.ndarray) -> TokenField:
-    """Learns the field from labelled documents."""
+    """Learns the field from labelled documents.
+
+    Without any labelled words, the field marks no word and takes every document for clean.
+    """
     words = {word: i + 1 for i, word in enumerate(marked_words(texts, toxic))}
     ids = [_ids(_tokens(text), words) for text in texts]
     sequences, labels = [], []
@@ -167,7 +171,7 @@ def fit_field(texts: list[str], toxic: np.ndarray) -> TokenField:
             sequences.append(part)
             labels.append((part > 0) & bool(label))
     if not sequences:
-        return TokenField({}, np.zeros(1), np.zeros((2, 2)), np.zeros(3))
+        return TokenField({}, np.full(1, CLEAN), np.zeros((2, 2)), np.array([CLEAN, 0, 0]))
     weights, moves = _fit_chain(sequences, labels, len(words))
     field = TokenField(words, weights, moves, np.zeros(3))
     features = np.concatenate([f for _, f, _ in _inferred(ids, field)], axis=1)
