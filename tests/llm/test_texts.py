@@ -40,6 +40,12 @@ def test_quality_metrics_equal_brute_force(spark, odd_rows, no_docs):
     assert quality_rules.quality_report(no_docs).count() == 0
 
 
+def test_long_documents_are_kept(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(500_001)), lambda i: F.concat(F.lit("the w"), i.cast("string")))
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.concat_ws(" ", words).alias("text"))
+    assert [(r.n_words, r.kept) for r in quality_rules.quality_report(docs).collect()] == [(1_000_002, True)]
+
+
 def test_lattice_sums_over_all_segmentations():
     weights = lattice._normalised({b" ": 1, b" a": 1, b" ab": 2, b"a": 1, b"b": 3, b"ab": 2, b"\n": 4})
     order, pieces = lattice.piece_table(weights)

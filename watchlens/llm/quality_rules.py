@@ -32,7 +32,7 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("n_words", 50, 1_000_000),
+    Rule("n_words", 50, None),
     Rule("mean_word_chars", 2, 12),
     Rule("symbols_per_word", None, 0.1),
     Rule("stop_word_share", 0.05, None),
