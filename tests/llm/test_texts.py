@@ -128,6 +128,12 @@ def test_languages_on_held_out_texts(spark, odd_docs, no_docs):
     (None, ""), ("", ""), ("plain", "plain"), ("<p>a<p>b <b>c</b>d", "a\n\nb cd"),
     ("<ul><li>x<li>y<ol><li>q</ol></ul>", "- x\n- y\n  1. q"),
     ("<table><tr><td>1<td>two<tr><td>three<td>4</table>", "1      two\nthree  4"),
+    ("<html><head><title>T</title><body><p>text", "text"), ("<head><meta name=a>text", "text"),
+    ("<table><td>a</td></table>", "a"), ("<table><form><tr><td>a</td></tr></form></table>", "a"),
+    ("<table>x<tr>y<td>a</td><b>z</b></tr></table>w", "xyz\n\na\n\nw"),
+    ("<table><colgroup><col><center><tr><td>a<td>b</center></table>", "a  b"),
+    ("<table><tr><td>a<table><td>b</table>c</table>", "a\n\nb\n\nc"),
+    ("<table><tr><table><td>b</table></table>", "b"), ("<table><caption>c<td>a</table>", "c\na"),
     ("<head><title>t</title></head>a<script>x</script><style>y</style>b", "ab"),
     ("a<div style='display: none'>no</div><p hidden>no</p>b", "ab"),
     ("e<br>f&amp;g", "e\nf&g"), ("</div></p>a<", "a<"), ("<pre>k\n  l</pre>", "k\n  l"),

@@ -31,11 +31,15 @@ legend li main menu nav option section summary tbody tfoot thead tr
 ENDS = {
     "li": ({"li"}, {"ol", "ul", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select", "datalist"}),
-    "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th", "caption"}, {"tr", "table"}),
+    "th": ({"td", "th", "caption"}, {"tr", "table"}),
     **dict.fromkeys(("tbody", "thead", "tfoot"), (
         {"tbody", "thead", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
 }
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+ROW_HOLDERS = frozenset("table tbody thead tfoot tr".split())
+CELLS = frozenset("td th caption".split())
+IN_TABLE = ROW_HOLDERS - {"table"} | CELLS | {"colgroup", "col"}
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 GAP = re.compile(r"[ \t\n\r\f]+")
 WIDEST_CELL = 40
@@ -75,13 +79,51 @@ class TreeBuilder(HTMLParser):
         if found:
             del self.open[found:]
 
+    def _end_head(self) -> None:
+        """Ends a head at the first thing that cannot stand in it."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
+    def _open_row(self, tag: str) -> None:
+        """Returns from other elements to the table that a part of it belongs to; a cell gets a row."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in CELLS:
+                return
+            if self.open[depth].tag == "table" or tag != "caption" and self.open[depth].tag in ROW_HOLDERS:
+                del self.open[depth + 1:]
+                if tag in ("td", "th") and self.open[-1].tag != "tr":
+                    row = Element("tr", {})
+                    self.open[-1].children.append(row)
+                    self.open.append(row)
+                return
+
+    def _place(self, child: Element | str) -> None:
+        """Adds a child; what lies in a table but in none of its cells comes before the table."""
+        if self.open[-1].tag in ROW_HOLDERS or self.open[-1].tag == "colgroup":
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth].tag == "table":  # an open table is its parent's last child
+                    self.open[depth - 1].children.insert(-1, child)
+                    return
+        self.open[-1].children.append(child)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in ENDS:
             self._close(*ENDS[tag])
         elif tag in BLOCKS:
             self._close({"p"}, {"td", "th", "li", "table", "button", "object"})
+        if tag in IN_TABLE and tag not in ("colgroup", "col"):
+            self._open_row(tag)
+        elif tag == "table" and self.open[-1].tag in ROW_HOLDERS:
+            self._close({"table"}, CELLS)
+        elif tag == "form" and self.open[-1].tag in ROW_HOLDERS:
+            return  # the rows that follow belong to the table
         element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
+        if tag in IN_TABLE or tag in IN_HEAD:
+            self.open[-1].children.append(element)
+        else:
+            self._place(element)
         if tag not in VOID:
             self.open.append(element)
 
@@ -98,7 +140,11 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        if data.strip():
+            self._end_head()
+            self._place(data)
+        else:
+            self.open[-1].children.append(data)
 
 
 class Renderer:
