@@ -6,14 +6,15 @@ on the others.
 
 from __future__ import annotations
 
+import hashlib
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlens.llm import (
-    block_names, byte_cnn, html_layout, lattice, mixing, order_minhash, packing, quality_rules,
-    splitters, toxic_spans)
+    block_codes, block_names, byte_cnn, heap_means, html_layout, lattice, mixing, neighbour_graph,
+    order_minhash, packing, quality_rules, splitters, toxic_spans)
 
 
 def share_package(spark: SparkSession) -> None:
@@ -92,3 +93,23 @@ def languages_run(spark: SparkSession, tables: str) -> DataFrame:
     network = byte_cnn.learn_languages(docs.where(_fold(3) != 1))
     found = byte_cnn.identify_languages(docs, network)
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def vector_clusters_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The k-means cluster of every vector with 64 components."""
+    return heap_means.cluster_vectors(_table(spark, tables, "embeddings"), length=64)
+
+
+def vector_codes_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The 16-byte code of every vector and what it loses, by itself and over its label."""
+    coded, books = block_codes.encode_vectors(_table(spark, tables, "embeddings"))
+    named = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.equal_null("label", "of")).select(
+        "vec_id", "code", "error", "label_error", F.lit(named).alias("codebooks_sha256"))
+
+
+def nearest_vectors_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all others."""
+    return neighbour_graph.nearest_vectors(
+        _table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, nearest=10)
