@@ -214,7 +214,7 @@ def encode_vectors(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIE
     first = kept.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).collect()
     whole = scaled_floors(np.array([r["embedding"] for r in first], np.float64).reshape(len(first), length),
                           SCALE, LARGEST)
-    books = whole.reshape(len(first), parts, -1).transpose(1, 0, 2).astype(np.int64)
+    books = whole.reshape(len(first), parts, length // parts).transpose(1, 0, 2).astype(np.int64)
     if not first:
         return spark.createDataFrame([], "vec_id long, label long, code string, error long"), books
     with staging(spark) as keep:

@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from watchlens.llm.vectors import components, finite_vectors
 from watchlens.session import stage, staging
 
-NEIGHBOURS = 32
+NEIGHBOURS = 24
 STARTING = 128  # vectors in a random group
 MEETING = 128  # vectors that meet in one group at most
-PROPOSED = 8  # new neighbours that a group proposes to each of its vectors
+PROPOSED = 6  # new neighbours that a group proposes to each of its vectors
 ROUNDS = 10
-SETTLED = 0.03  # share of new neighbours at which rounds end
-BEAM = 144
+SETTLED = 0.1  # share of new neighbours at which rounds end
+BEAM = 224
 FOUND = "node long, near long, distance float"
 
 
@@ -74,13 +74,21 @@ def met(members: np.ndarray, vectors: np.ndarray, farthest: np.ndarray, fresh: n
 
 
 def _meet(members: DataFrame, most: int) -> DataFrame:
-    """Compares the members of each group: group, part, node, code, farthest, fresh."""
+    """Compares the members of each group: group, part, node, code, farthest, fresh.
+
+    A node that is there twice, as a neighbour in both directions, has met the others only if both say so.
+    """
     names = ("group", "part", "node", "farthest", "fresh")
 
     def learn(rows: dict[str, np.ndarray], codes: pa.Array) -> Iterator[pa.RecordBatch]:
-        edges = np.flatnonzero((np.diff(rows["group"]) != 0) | (np.diff(rows["part"]) != 0)) + 1
-        vectors, found = restored(codes), []
-        for at, end in zip(np.append(0, edges), np.append(edges, len(codes))):
+        begins = (np.diff(rows["group"]) != 0) | (np.diff(rows["part"]) != 0)
+        again = np.flatnonzero(~begins & (np.diff(rows["node"]) == 0))
+        rows["fresh"][again] |= rows["fresh"][again + 1]
+        kept = np.delete(np.arange(len(codes)), again + 1)
+        edges = np.searchsorted(kept, np.flatnonzero(begins) + 1)
+        rows = {name: column[kept] for name, column in rows.items()}
+        vectors, found = restored(codes.take(pa.array(kept))), []
+        for at, end in zip(np.append(0, edges), np.append(edges, len(kept))):
             if end - at > 1 and rows["fresh"][at:end].any():
                 found.append(met(rows["node"][at:end], vectors[at:end], rows["farthest"][at:end],
                                  rows["fresh"][at:end], most))
@@ -98,12 +106,13 @@ def _meet(members: DataFrame, most: int) -> DataFrame:
                 cut = int(np.flatnonzero((group != group[-1]) | (part != part[-1])).max(initial=-1)) + 1
                 if cut:
                     whole = table.slice(0, cut).combine_chunks()
-                    yield from learn({n: whole[n].to_numpy() for n in names}, whole["code"])
+                    yield from learn({n: np.array(whole[n]) for n in names}, whole["code"])
                 held = table.slice(cut)
         if held is not None and held.num_rows:
-            yield from learn({n: held[n].to_numpy() for n in names}, held["code"])
+            held = held.combine_chunks()
+            yield from learn({n: np.array(held[n]) for n in names}, held["code"])
 
-    return members.repartition("group", "part").sortWithinPartitions("group", "part").select(
+    return members.repartition("group", "part").sortWithinPartitions("group", "part", "node").select(
         *names, "code").mapInArrow(meet, FOUND)
 
 
@@ -138,19 +147,20 @@ def build_graph(codes: DataFrame, most: int = NEIGHBOURS, rounds: int = ROUNDS)
     graph = stage(spark, _nearest(start.withColumn("fresh", F.lit(True)), most).join(codes, "node"),
                   "neighbours")
     for turn in range(rounds):
-        links = graph.select("node", F.explode("links").alias("link")).select(
-            "node", "link.near", "link.distance", "link.fresh")
+        links = graph.select("node", "code", "farthest", F.explode("links").alias("link")).select(
+            "node", "code", "farthest", "link.*")
         share = links.agg(F.avg(F.col("fresh").cast("int"))).first()[0]
         if share is None or share < SETTLED:
             break
-        pairs = links.select(F.col("near").alias("group"), "node", "fresh").unionByName(
-            links.select(F.col("node").alias("group"), F.col("near").alias("node"), "fresh"))
-        members = pairs.groupBy("group", "node").agg(F.max("fresh").alias("fresh"))
-        sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.max("fresh").alias("any")).where("any")
-        dealt = members.join(sizes, "group").select(
-            "group", "node", "fresh", _dealt(F.col("node"), turn, F.ceil(F.col("n") / MEETING)).alias("part"))
-        found = _meet(dealt.join(graph.select("node", "code", "farthest"), "node"), PROPOSED)
-        known = links.withColumn("fresh", F.lit(False))
+        followers = links.select(F.col("near").alias("group"), "node", "code", "farthest", "fresh")
+        followed = links.select(F.col("node").alias("group"), F.col("near").alias("node"), "fresh").join(
+            graph.select("node", "code", "farthest"), "node").select(followers.columns)
+        crowded = links.groupBy(F.col("near").alias("group")).agg(F.count("*").alias("n")).where(
+            F.col("n") > MEETING - most)
+        parts = F.ceil((F.coalesce("n", F.lit(0)) + most) / MEETING)
+        found = _meet(followers.unionByName(followed).join(crowded, "group", "left").withColumn(
+            "part", _dealt(F.col("node"), turn, parts)), PROPOSED)
+        known = links.select("node", "near", "distance", F.lit(False).alias("fresh"))
         graph = stage(spark, _nearest(known.unionByName(found.withColumn("fresh", F.lit(True))), most).join(
             codes, "node"), "neighbours")
     return graph
