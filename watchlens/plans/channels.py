@@ -219,6 +219,31 @@ def channel_search(v: DataFrame, q: str = "", limit: int = 30) -> DataFrame:
                          "channel_country", "plays")
 
 
+def _one_edit_pattern(q: str) -> str:
+    """Matches a text that has ``q`` with one character left out, replaced or put in between."""
+    chars = [re.escape(char) for char in q]
+    found = {"".join(chars[:i] + middle + chars[i + skipped:]) for i in range(len(chars))
+             for middle, skipped in (([], 1), (["."], 1), (["."], 0))}
+    return f"(?s){'|'.join(sorted(found))}"
+
+
+def misspelled_channel_search(v: DataFrame, q: str) -> DataFrame:
+    """Channels whose name contains ``q``, or would after one typing error is put right: all, per person.
+
+    White space around ``q`` and the case of both texts do not count; all other characters stand for
+    themselves. ``edits`` is 0 for channels that have ``q`` itself under some name, else 1; ``plays`` counts the
+    rows with a matching name. An empty ``q`` matches everything. Names are compared once per person and channel.
+    """
+    q = q.strip().lower()
+    names = (_with_channel(v).where(F.col("channel_name").isNotNull())
+             .groupBy(*KEY, "channel_name").agg(F.count("*").alias("plays")))
+    name = F.lower("channel_name")
+    edits = F.when(F.contains(name, F.lit(q)), 0).when(name.rlike(_one_edit_pattern(q)), 1)
+    return (names.withColumn("edits", edits).where("edits is not null").groupBy(*KEY)
+            .agg(F.min("edits").alias("edits"), F.max("channel_name").alias("channel_name"),
+                 F.sum("plays").alias("plays")))
+
+
 def channel_renames(v: DataFrame) -> DataFrame:
     """Channel ids shown under two or more display names across all people.
 

@@ -30,8 +30,13 @@ def reference_sql_names() -> list[str]:
     return sorted(_files())
 
 
+def history_sql() -> str:
+    """The named steps up to the history, to be followed by more steps or a selection."""
+    return _BASE.read_text().strip()
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for one query."""
     body = _files()[name].read_text().strip()
-    base = _BASE.read_text().strip()
+    base = history_sql()
     return f"{base}\n{body}" if body.startswith(",") else f"{base}\nSELECT * FROM ({body})"

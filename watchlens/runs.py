@@ -19,6 +19,9 @@ from watchlens.operators.incremental import new_since_bookmark
 from watchlens.operators.normalize import (classify_activity, classify_content, key_activity,
                                            localize_activity, normalize_durations)
 from watchlens.operators.validate import validate_history, validation_rejects
+from watchlens.operators.as_watched import metadata_as_watched
+from watchlens.jobs.forget import forget_people, stored_people
+from watchlens.jobs.month_summaries import distincts_for_months, write_month_summaries
 from watchlens.jobs.rezone import rezone_history
 from watchlens.plans import audience, audits, channels, overview, rankings, sittings
 from watchlens.plans.history import (activity_from_tables, categories_from_tables,
@@ -522,6 +525,41 @@ def channel_drilldown_run(spark: SparkSession, root: str) -> DataFrame:
                                     channel=top["channel_id"] if top else "")
 
 
+def misspelled_channel_search_run(spark: SparkSession, root: str) -> DataFrame:
+    """Channels found by the most-watched longer name with its second character left out."""
+    watched = staged_watched(spark, root)
+    top = (watched.where("channel_id is not null and length(channel_name) >= 8").groupBy("channel_name").count()
+           .orderBy(F.col("count").desc(), "channel_name").first())
+    name = top["channel_name"] if top else ""
+    return channels.misspelled_channel_search(watched, name[:1] + name[2:])
+
+
+def metadata_as_watched_run(spark: SparkSession, root: str) -> DataFrame:
+    """The metadata of every history row as the catalogue knew it at the row's time."""
+    return metadata_as_watched(history_from_tables(spark, root, keep_source=True),
+                               read_table(spark, root, "video_items"), read_table(spark, root, "channel_items"))
+
+
+def distincts_for_months_run(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct channels, videos and days of three years, from stored monthly summaries."""
+    path = scratch_path(spark, "month-summaries")
+    write_month_summaries(watched_from_tables(spark, root), path)
+    return distincts_for_months(spark, path, "2021-07", "2024-06")
+
+
+def forget_person_run(spark: SparkSession, root: str) -> DataFrame:
+    """What the stores hold of everybody else after the person with the most entries is removed."""
+    base = scratch_path(spark, "forget")
+    _first_load(spark, root, f"{base}/store")
+    t = _inputs(spark, root)
+    archive = loads.enrich_exports(spark, t["activity_export"], t["video_items"], t["channel_items"],
+                                   f"{base}/archive", f"{base}/coverage")
+    most = archive.groupBy("person").count().orderBy(F.col("count").desc(), "person").first()
+    if most:
+        forget_people(spark, [most["person"]], f"{base}/store", f"{base}/archive")
+    return stored_people(spark, f"{base}/store", f"{base}/archive")
+
+
 def rezone_history_run(spark: SparkSession, root: str) -> DataFrame:
     """The history with New York wall-clock times, written by local year and read back."""
     rezoned = rezone_history(spark, history_from_tables(spark, root), "America/New_York",

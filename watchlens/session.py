@@ -71,10 +71,12 @@ def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def staging(spark: SparkSession, keep_after_failure: bool = False
+            ) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A ``stage(df, label)`` whose tables are removed when the block ends.
 
-    A DataFrame that reads them is of no use afterwards, so a job returns what it stored instead.
+    A DataFrame that reads them is of no use afterwards, so a job returns what it stored instead. Jobs that
+    replace stored rows set ``keep_after_failure``: if one fails, the staged copy may be the only one.
     """
     paths = []
 
@@ -84,10 +86,16 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
         df.write.mode("error").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    try:
-        yield keep
-    finally:
+    def remove() -> None:
         sc = spark.sparkContext
         for path in paths:
             folder = sc._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
+
+    try:
+        yield keep
+    except BaseException:
+        if not keep_after_failure:
+            remove()
+        raise
+    remove()

@@ -24,23 +24,44 @@ def _latest_answer(items: DataFrame, id_name: str, **fields: Column) -> DataFram
         *[F.max_by(value, "fetched_at").alias(name) for name, value in fields.items()])
 
 
+def _video_fields() -> dict[str, Column]:
+    return {"category_id": F.col("snippet.categoryId"),
+            "channel_id": F.col("snippet.channelId"),
+            "duration_text": F.col("contentDetails.duration"),
+            "thumbnail_url": _first_image(F.col("snippet.thumbnails"),
+                                          ("maxres", "high", "medium", "default"))}
+
+
+def _channel_fields() -> dict[str, Column]:
+    return {"country": F.col("snippet.country"),
+            "image_url": _first_image(F.col("snippet.thumbnails"), ("high", "medium", "default"))}
+
+
 def video_dimension(video_items: DataFrame) -> DataFrame:
     """video_id, category_id, channel_id, duration_text and the best thumbnail."""
-    return _latest_answer(
-        video_items, "video_id",
-        category_id=F.col("snippet.categoryId"),
-        channel_id=F.col("snippet.channelId"),
-        duration_text=F.col("contentDetails.duration"),
-        thumbnail_url=_first_image(F.col("snippet.thumbnails"),
-                                   ("maxres", "high", "medium", "default")))
+    return _latest_answer(video_items, "video_id", **_video_fields())
 
 
 def channel_dimension(channel_items: DataFrame) -> DataFrame:
     """channel_id, country as sent and the best avatar."""
-    return _latest_answer(
-        channel_items, "channel_id",
-        country=F.col("snippet.country"),
-        image_url=_first_image(F.col("snippet.thumbnails"), ("high", "medium", "default")))
+    return _latest_answer(channel_items, "channel_id", **_channel_fields())
+
+
+def _all_answers(items: DataFrame, id_name: str, fields: dict[str, Column]) -> DataFrame:
+    """One row per id with ``answers``, all that were ever fetched, oldest first."""
+    answer = F.struct("fetched_at", *[value.alias(name) for name, value in fields.items()])
+    return items.groupBy(F.col("id").alias(id_name)).agg(
+        F.array_sort(F.collect_set(answer)).alias("answers"))
+
+
+def video_answers(video_items: DataFrame) -> DataFrame:
+    """video_id and every answer for it, with the fields of the video dimension."""
+    return _all_answers(video_items, "video_id", _video_fields())
+
+
+def channel_answers(channel_items: DataFrame) -> DataFrame:
+    """channel_id and every answer for it, with the fields of the channel dimension."""
+    return _all_answers(channel_items, "channel_id", _channel_fields())
 
 
 def metadata_refetch_changes(video_items: DataFrame) -> DataFrame:

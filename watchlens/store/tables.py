@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -20,3 +21,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def with_fields(schema: T.StructType, *fields: T.StructField) -> T.StructType:
     """A copy of ``schema`` with extra fields appended."""
     return T.StructType(list(schema.fields) + list(fields))
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions named by ``values`` with ``rows`` and leave all others as they are.
+
+    ``rows`` must not read the partitions that they replace, so callers stage them first. A partition that
+    gets no rows keeps an empty file.
+    """
+    (rows.hint("rebalance", F.col(column)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    filled = {row[0] for row in rows.select(column).distinct().collect()}
+    for value in set(values) - filled:
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
