@@ -18,7 +18,7 @@ def write_month_summaries(v: DataFrame, path: str) -> None:
     A month holds the sketches ``channels`` and ``videos`` and the number of ``active_days``, counted from one
     bit per day of the month.
     """
-    day = F.expr("shiftleft(1, dayofmonth(time_eat))")
+    day = F.expr("shiftleft(1L, dayofmonth(time_eat))")
     (v.groupBy("person", F.date_format("time_eat", "yyyy-MM").alias("month"))
      .agg(F.hll_sketch_agg("channel_id", REGISTERS_LOG2).alias("channels"),
           F.hll_sketch_agg("video_id", REGISTERS_LOG2).alias("videos"),
