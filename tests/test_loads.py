@@ -14,9 +14,9 @@ from watchlens.operators.normalize import normalize
 from watchlens.operators.validate import passing_rows
 from watchlens.plans.history import checked_from_tables, enriched_from_tables, history_from_tables
 from watchlens.schemas import HISTORY_COLUMNS
-from watchlens.sources.exports import read_activity
+from watchlens.sources.exports import read_activity, slug_rejects
 from watchlens.sources.tables import read_table
-from watchlens.store.archive import read_archive, write_activity_archive
+from watchlens.store.archive import read_archive, stored_keys, write_activity_archive
 from watchlens.store.bookmarks import latest_version, read_bookmarks
 from watchlens.store.history import append_history, read_history
 
@@ -191,6 +191,7 @@ def test_empty_delta_writes_nothing(spark, root, scratch):
         F.lit("2100-01-01T00:00:00+00:00").alias("state_value"),
         F.current_timestamp().alias("updated_at"))
     timed = t["activity_export"].where(parse_instant(F.col("time")).isNotNull())  # others are rejected
+    timed = timed.join(slug_rejects(timed).select("export_file").distinct(), "export_file", "left_anti")
     report = loads.incremental_load(
         spark, timed, t["export_files"], t["video_items"], t["channel_items"], t["category_list"], later, f"{scratch}/store", f"{scratch}/archive")
     assert report.count() and report.agg(F.sum("delta_rows")).first()[0] == 0
@@ -204,3 +205,22 @@ def test_refusing_load_writes_nothing(spark, root, scratch):
         _incremental(spark, {**t, "category_list": t["category_list"].limit(0)},
                      t["activity_export"], scratch, on_invalid="fail")
     assert not list(Path(scratch).rglob("*.parquet"))
+
+
+def test_invalid_slugs_reach_the_quarantine_without_new_rows(spark, root, scratch):
+    t = tables(spark, root)
+    refused = t["activity_export"].limit(3).withColumn("person", F.lit("made_up"))
+    report = _incremental(spark, t, refused, scratch)
+    assert report.count() == 0
+    found = spark.read.parquet(f"{scratch}/store/quarantine").collect()
+    assert [(r.person, r.reasons) for r in found] == [("made_up", ["person"])] * 3
+
+
+def test_archive_append_reads_its_own_people_only(spark, root, scratch):
+    enriched = enriched_from_tables(spark, root)
+    write_activity_archive(spark, enriched, f"{scratch}/archive")
+    person = enriched.select("person").first()[0]
+    keys = stored_keys(spark, f"{scratch}/archive", enriched.where(F.col("person") == person))
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert f"= {person})" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert {r.person for r in keys.collect()} == {person}

@@ -160,7 +160,8 @@ def incremental_load(spark: SparkSession, activity_export: DataFrame, export_fil
     Bookmarks come from the store, or from the sync state before the store has any. They move to
     the latest passing row of the delta, so that a load repeated after a crash moves them as far
     as an unbroken one. With ``export_by_export`` the result is that of one load per export, in
-    landing order. An empty delta writes nothing. Returns per valid person: delta rows,
+    landing order. An empty delta writes nothing but the entries of invalid slugs, which always reach the
+    quarantine. Returns per valid person: delta rows,
     rejected, inserted, skipped and the new bookmark (None when ``write_report`` is false).
     """
     rows = read_activity(activity_export)
@@ -171,7 +172,10 @@ def incremental_load(spark: SparkSession, activity_export: DataFrame, export_fil
         checked = keep(with_reasons(normalize(delta), categories), "delta")
         if export_by_export:
             checked = keep(new_since_earlier_exports(checked, export_files), "delta-by-export")
+        refused = slug_rejects(activity_export)
         if checked.isEmpty():
+            if not refused.isEmpty():
+                write_quarantine(refused, store, _load_id())
             return (people.join(previous, "person", "left").select(
                 "person", *[F.lit(0).cast("bigint").alias(name) for name in (
                     "delta_rows", "rows_rejected", "rows_inserted", "rows_skipped")],
@@ -181,7 +185,7 @@ def incremental_load(spark: SparkSession, activity_export: DataFrame, export_fil
             raise InvalidRowsError("rows break the history constraints; see validate_history")
         write_activity_archive(spark, checked, archive_path, mode="append", keep=keep)
         load_id = _load_id()
-        write_quarantine(rejects.unionByName(slug_rejects(activity_export)), store, load_id)
+        write_quarantine(rejects.unionByName(refused), store, load_id)
         passing = passing_rows(checked)
         inserted = append_history(
             spark, passing.join(_landed(export_files), "src_file", "left"), store, keep)
