@@ -14,7 +14,9 @@ from watchlens.jobs.month_summaries import distincts_for_months, write_month_sum
 from watchlens.jobs.refresh import METADATA, refresh_metadata
 from watchlens.operators.as_watched import metadata_as_watched
 from watchlens.plans.channels import misspelled_channel_search
-from watchlens.plans.history import watched_from_tables
+from watchlens.plans.history import dimensions_from_tables, tagged_from_tables, watched_from_tables
+from watchlens.runs import lookup_ledger_run
+from watchlens.sources.tables import read_table
 from watchlens.store.history import read_history
 
 DAY = dt.datetime(2025, 1, 1)
@@ -116,6 +118,31 @@ def test_month_summaries_are_close_to_exact_counts(spark, data_dir, scratch, mon
         assert near.active_days == r.active_days
 
 
+def test_lookups_wait_longer_after_each_miss(spark, data_dir):
+    """Every id's asks, worked out one run after the other in plain Python."""
+    root = f"{data_dir}/sf0.001"
+    landed = {r.export_file: r.landed_at for r in read_table(spark, root, "export_files").collect()}
+    videos, channels = ({r[0]: r for r in table.collect()} for table in dimensions_from_tables(spark, root))
+    known = {}
+    for r in tagged_from_tables(spark, root).where("video_id is not null").select("src_file", "video_id").collect():
+        known.setdefault(landed[r.src_file], set()).add(r.video_id)
+    want, times = {}, sorted(set(landed.values()))
+
+    def ask(kind, ids, answers, now):
+        due = {i for (k, i), e in want.items() if k == kind and e[-1] and e[-1] <= now}
+        for i in due | {i for i in ids if (kind, i) not in want}:
+            _, asks, first, *_ = want.get((kind, i), (None, 0, now))
+            wait = None if i in answers else now + dt.timedelta(days=2 ** asks)
+            want[kind, i] = (i in answers, asks + 1, first, now, wait)
+
+    for now in times:
+        ask("video", known.get(now, ()), videos, now)
+        ask("channel", {videos[i].channel_id for (k, i), e in want.items() if k == "video" and e[0]} - {None},
+            channels, now)
+    found = {(r.kind, r.id): tuple(r)[2:] for r in lookup_ledger_run(spark, root).collect()}
+    assert found == want and max(e[1] for e in found.values()) > 2
+
+
 def test_search_forgives_one_typing_error(spark):
     names = ["Deep Sea Radio", "DEEP SE RADIO", "Deep Sela Radio", "Deep Xea Radio", "Dep Se Radio", "100%", None]
     v = spark.createDataFrame([("ann", f"UC{i}", name) for i, name in enumerate(names)],

@@ -21,6 +21,7 @@ from watchlens.operators.normalize import (classify_activity, classify_content,
 from watchlens.operators.validate import validate_history, validation_rejects
 from watchlens.operators.as_watched import metadata_as_watched
 from watchlens.jobs.forget import forget_people, stored_people
+from watchlens.jobs.lookups import lookup_run, read_ledger
 from watchlens.jobs.month_summaries import distincts_for_months, write_month_summaries
 from watchlens.jobs.rezone import rezone_history
 from watchlens.plans import audience, audits, channels, overview, rankings, sittings
@@ -547,6 +548,20 @@ def distincts_for_months_run(spark: SparkSession, root: str) -> DataFrame:
     return distincts_for_months(spark, path, "2021-07", "2024-06")
 
 
+def lookup_ledger_run(spark: SparkSession, root: str) -> DataFrame:
+    """The lookup ledger after one run for every landing time, in order."""
+    path = scratch_path(spark, "ledger")
+    landed = read_table(spark, root, "export_files").select(F.col("export_file").alias("src_file"), "landed_at")
+    known = stage(spark, tagged_from_tables(spark, root).where("video_id is not null")
+                  .join(landed, "src_file").groupBy(F.col("video_id").alias("id"))
+                  .agg(F.min("landed_at").alias("known_at")), "known-videos")
+    videos, channels = (stage(spark, table, "dimension") for table in dimensions_from_tables(spark, root))
+    times = [row[0] for row in landed.select("landed_at").distinct().orderBy("landed_at").collect()]
+    for run, now in enumerate(times):
+        lookup_run(spark, path, run, known.where(F.col("known_at") == F.lit(now)), videos, channels, now)
+    return read_ledger(spark, path, len(times) - 1)
+
+
 def forget_person_run(spark: SparkSession, root: str) -> DataFrame:
     """What the stores hold of everybody else after the person with the most entries is removed."""
     base = scratch_path(spark, "forget")
