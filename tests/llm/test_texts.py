@@ -73,6 +73,13 @@ def test_word_model_beside_the_lattice(odd_docs, odd_rows, no_docs):
     assert lattice.score_texts(no_docs, F.lit(True), rounds=1).count() == 0
 
 
+def test_token_places_are_those_of_the_written_text():
+    text = "\u0130\u0130 one \u0130x two"  # the capital I with a dot gets a second character in lower case
+    assert [text[start:end] for start, end in toxic_spans.token_places(text)][-2:] == ["x", "two"]
+    assert len(toxic_spans.token_places(text)) == len(toxic_spans.TOKEN.findall(text.lower()))
+    assert toxic_spans.token_places("One two") == [(0, 3), (4, 7)]
+
+
 def test_toxic_words_are_found_and_marked(spark, odd_docs, no_docs):
     rng = random.Random(4)
     rows = []

@@ -34,8 +34,8 @@ class WordTokens:
     """The ids of words, as little-endian 32-bit bytes, with many words remembered.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are those
-    of its words in a row. It also parts letters and digits from the signs that follow them. Texts and
-    words are UTF-8.
+    of its words in a row. It also parts letters and digits from the signs that follow them. A text that
+    holds a special token is encoded as a whole. Texts and words are UTF-8.
     """
 
     def __init__(self, path: str):
@@ -44,6 +44,7 @@ class WordTokens:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {b"": b""}
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items()
@@ -77,7 +78,16 @@ class WordTokens:
         for word, (stem, signs) in parts.items():
             self.known[word] = self.known[stem] + self.known[signs]
 
+    def _encode_whole(self, text: str) -> bytes:
+        self.tokenizer.encode_special_tokens = False  # so that special tokens get ids of their own
+        try:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        finally:
+            self.tokenizer.encode_special_tokens = True
+
     def encode(self, text: bytes) -> bytes:
+        if any(token in text for token in self.special):
+            return self._encode_whole(text.decode())
         if len(self.known) > KNOWN_WORDS:  # the words learnt first are the common ones
             self.known = dict(itertools.islice(self.known.items(), KNOWN_WORDS // 4))
         words = text.lower().split()

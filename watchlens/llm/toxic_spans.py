@@ -11,8 +11,10 @@ are its offending spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -194,6 +196,16 @@ def _inferred(ids: list[np.ndarray], field: TokenField
         yield part, _document_features(marginals, lengths[part]), marginals
 
 
+def token_places(text: str) -> list[tuple[int, int]]:
+    """Start and end of every token in the text as it was written; a few letters get longer in lower case."""
+    lowered = text.lower()
+    places = [match.span() for match in TOKEN.finditer(lowered)]
+    if len(lowered) == len(text):
+        return places
+    ends = list(accumulate(len(char.lower()) for char in text))
+    return [(bisect_right(ends, start), bisect_left(ends, end) + 1) for start, end in places]
+
+
 def learn_field(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> TokenField:
     """Fits the field on at most ``rows`` labelled documents, chosen by a hash of their doc_id.
 
@@ -223,8 +235,8 @@ def toxicity(docs: DataFrame, field: TokenField) -> Column:
                 i = part[column]
                 bad = marginals[:len(ids[i]), column] >= 0.5
                 if bad.any():
-                    found = TOKEN.finditer(texts[int(i)].as_py().lower())
-                    spans[i] = [{"start": m.start(), "end": m.end()} for m, hit in zip(found, bad) if hit]
+                    found = token_places(texts[int(i)].as_py())
+                    spans[i] = [{"start": start, "end": end} for (start, end), hit in zip(found, bad) if hit]
         return pa.StructArray.from_arrays([pa.array(scores), pa.array(spans, pa.list_(span))],
                                           ["score", "spans"])
 
