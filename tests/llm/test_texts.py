@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -144,12 +145,39 @@ def test_languages_on_held_out_texts(spark, odd_docs, no_docs):
     ("<head><title>t</title></head>a<script>x</script><style>y</style>b", "ab"),
     ("a<div style='display: none'>no</div><p hidden>no</p>b", "ab"),
     ("e<br>f&amp;g", "e\nf&g"), ("</div></p>a<", "a<"), ("<pre>k\n  l</pre>", "k\n  l"),
+    ("<pre>\nx\n<b>y</b>\n  <i>z</i> <i>w</i>\n\n</pre>v", "x\ny\n  z w\n\nv"),
+    ("<table><tr><th colspan=2>both<th>c<tr><td>1<td>2<td>3</table>", "both  c\n1  2  3"),
+    ("<table><tr><th rowspan=2>aa<th>b<tr><td>1<tr><td>2<td>3</table>", "aa  b\n    1\n2   3"),
+    ("<div style='visibility:hidden'>a<p style='visibility: visible'>b</p><ul><li>c</ul></div>", "b"),
+    ("<ol start=3><li>a<li value=7>b<li>c</ol>", "3. a\n7. b\n8. c"), ("<ol start=x><li>a</ol>", "1. a"),
+    ("a<![foo]>b<![if !IE]>c<![endif]>d<![CDATA[e]]>f<!x>g", "abcdfg"),
 ])
 def test_visible_text(html, text):
     assert visible_text(html) == text
 
 
 def test_deep_pages_do_not_exhaust_the_stack(spark):
-    assert visible_text("<div>" * 5000 + "deep") == "deep"
+    for tags in ("<div>", "<p><table><td><div>", "<table><tr><td>", "<b>", "<ul><li>", "<span><p>"):
+        started = time.monotonic()
+        assert visible_text(tags * 20_000 + "deep").endswith("deep")
+        assert time.monotonic() - started < 10  # a search through all open tags takes minutes
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>x")], "page_id long, url string, html string")
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "x"]
+
+
+def test_any_page_gives_its_words():
+    rng = random.Random(8)
+    tags = "p div table tr td th tbody ul ol li pre b head body caption form select option dl dt dd".split()
+    for _ in range(2000):
+        words = [f"w{i}" for i in range(rng.randint(1, 12))]
+        html = "".join(rng.choice(["<{}>", "</{}>", "<{}><![x]>"]).format(rng.choice(tags)) * rng.randint(0, 2)
+                       + rng.choice(["", " ", "\n"]) + f"{word}<i></i>" for word in words)
+        assert sorted(re.findall(r"w\d+", visible_text(html))) == sorted(words), html
+
+
+def test_pages_with_odd_rows(spark):
+    rows = [(1, "u", "<p>x", "own"), (1, "u", "<p>x", "own"), (None, None, "", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = extract_text(pages)
+    assert sorted(found.collect(), key=str) == sorted([(1, "u", "x"), (1, "u", "x"), (None, None, "")], key=str)
+    assert extract_text(pages.limit(0)).count() == 0
