@@ -3,13 +3,15 @@
 Records are ordered by a key whose upper bits come from a hash of the text and whose lower bits come
 from a hash of the row. A sample in which a record's chance grows with its size gives the quantiles
 of that order, which cut it into many small ranges of about equal bytes. Ranges that still hold too
-much are cut again by a sample of their own. In order, the ranges then fill the shards.
+much are cut again by a sample of their own. The largest range first, each then goes to the emptiest shard.
 
-Equal texts are neighbours and stay in one shard, unless a group of them is larger than a range.
+Equal texts are neighbours. No boundary cuts a group of them, unless the group is larger than a shard.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -37,16 +39,20 @@ def _splitters(records: DataFrame, total: int, ranges: int) -> np.ndarray:
     reached = sample["weight"].cumsum().to_numpy()
     wanted = np.arange(1, ranges) * (reached[-1] / ranges if len(reached) else 0)
     keys = sample["key"].to_numpy(np.int64)[np.searchsorted(reached, wanted)] if len(reached) else []
-    return _between_groups(np.unique(np.asarray(keys, np.int64)))
+    return np.unique(np.asarray(keys, np.int64))
+
+
+def _heavy_groups(records: DataFrame, least: float) -> pd.DataFrame:
+    """The first key and the bytes of each group of equal texts over ``least`` bytes."""
+    start = F.shiftleft(F.shiftright("key", ROW_BITS), ROW_BITS)
+    return records.groupBy(start.alias("start")).agg(F.sum("size").alias("bytes")).where(
+        F.col("bytes") > least).toPandas()  # fewer than all bytes / least
 
 
-def _between_groups(splitters: np.ndarray) -> np.ndarray:
-    """Moves each splitter to the start of its group of equal texts, if no other lies in there."""
+def _between_groups(splitters: np.ndarray, larger: np.ndarray) -> np.ndarray:
+    """Moves splitters to the start of their group of equal texts, but for those ``larger`` than a shard."""
     starts = splitters >> ROW_BITS << ROW_BITS
-    before = np.append(np.iinfo(np.int64).min, splitters[:-1])
-    after = np.append(splitters[1:], np.iinfo(np.int64).max) >> ROW_BITS
-    alone = (starts > before) & (after > splitters >> ROW_BITS)
-    return np.where(alone, starts, splitters)
+    return np.unique(np.where(np.isin(starts, larger), splitters, starts))
 
 
 def _placed(records: DataFrame, splitters: np.ndarray) -> DataFrame:
@@ -60,25 +66,43 @@ def _placed(records: DataFrame, splitters: np.ndarray) -> DataFrame:
     return records.withColumn("range", place("key"))
 
 
-def _cut_ranges(records: DataFrame, total: int, ranges: int) -> tuple[DataFrame, pd.DataFrame]:
+def _cut_ranges(records: DataFrame, total: int, ranges: int, shards: int) -> tuple[DataFrame, pd.DataFrame]:
     """The records with their ranges, and every range's bytes and rows."""
-    splitters = _splitters(records, total, ranges)
+    heavy = _heavy_groups(records, total / ranges)
+    starts = heavy["start"].to_numpy(np.int64)
+    larger = starts[heavy["bytes"] > total / shards]
+    ends = starts + (1 << ROW_BITS)
+    splitters = np.union1d(_between_groups(_splitters(records, total, ranges), larger),
+                           np.append(starts, ends[ends > starts]))
     most = OVERFULL * total / ranges
     while True:
         placed = _placed(records, splitters)
         filled = placed.groupBy("range").agg(
             F.sum("size").alias("bytes"), F.count("*").alias("rows"),
-            (F.min("key") < F.max("key")).alias("divisible")).toPandas().sort_values("range")
-        overfull = filled[(filled["bytes"] > most) & filled["divisible"]]
+            F.min("key").alias("first"), F.max("key").alias("last")).toPandas().sort_values("range")
+        first, last = (filled[name].to_numpy(np.int64) for name in ("first", "last"))
+        group = first >> ROW_BITS << ROW_BITS
+        divisible = (last >> ROW_BITS << ROW_BITS > group) | np.isin(group, larger) & (last > first)
+        overfull = filled[(filled["bytes"] > most) & divisible]
         inside = placed.where(F.col("range").isin(overfull["range"].tolist()))
-        more = splitters if overfull.empty else np.union1d(splitters, _splitters(
+        more = splitters if overfull.empty else np.union1d(splitters, _between_groups(_splitters(
             inside, int(overfull["bytes"].sum()),
-            int(np.ceil(2 * overfull["bytes"].sum() / most)) + len(overfull)))
+            int(np.ceil(2 * overfull["bytes"].sum() / most)) + len(overfull)), larger))
         if len(more) == len(splitters):
             return placed, filled
         splitters = more
 
 
+def _emptiest_first(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each range."""
+    held = [(0, shard) for shard in range(shards)]
+    found = np.zeros(len(sizes), np.int32)
+    for at in np.argsort(-sizes, kind="stable"):
+        size, found[at] = held[0]
+        heapq.heapreplace(held, (size + int(sizes[at]), int(found[at])))
+    return found
+
+
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Deals all documents to shards of nearly equal bytes.
 
@@ -99,9 +123,8 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
             F.shiftrightunsigned(F.xxhash64("row"), 64 - ROW_BITS)).alias("key")), "shard-keys")
     total = records.agg(F.sum("size")).first()[0] or 0
     ranges = shards * max(RANGES_PER_SHARD, -(-total // (shards * RANGE_BYTES)))
-    placed, filled = _cut_ranges(records, max(total, 1), ranges)
-    middle = filled["bytes"].cumsum() - filled["bytes"] / 2
-    filled["shard"] = np.minimum(shards - 1, middle * shards // max(total, 1)).astype(np.int32)
+    placed, filled = _cut_ranges(records, max(total, 1), ranges, shards)
+    filled["shard"] = _emptiest_first(filled["bytes"].to_numpy(np.int64), shards)
     filled["first_slot"] = filled.groupby("shard")["rows"].cumsum() - filled["rows"]
     starts = spark.createDataFrame(filled[["range", "shard", "first_slot"]],
                                    "range int, shard int, first_slot long")
