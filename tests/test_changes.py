@@ -12,12 +12,16 @@ from watchlens.jobs import loads
 from watchlens.jobs.forget import forget_people, stored_people
 from watchlens.jobs.month_summaries import distincts_for_months, write_month_summaries
 from watchlens.jobs.refresh import METADATA, refresh_metadata
+from watchlens.jobs.respelled import merge_respelled_entries
+from watchlens.jobs.retry import retry_quarantine
 from watchlens.operators.as_watched import metadata_as_watched
 from watchlens.plans.channels import misspelled_channel_search
+from watchlens.plans.sittings import related_channels
 from watchlens.plans.history import dimensions_from_tables, tagged_from_tables, watched_from_tables
 from watchlens.runs import lookup_ledger_run
 from watchlens.sources.tables import read_table
 from watchlens.store.history import read_history
+from watchlens.store.quarantine import read_quarantine
 
 DAY = dt.datetime(2025, 1, 1)
 VIDEO = "https://www.youtube.com/watch?v="
@@ -85,6 +89,68 @@ def test_refresh_takes_sound_answers_only(spark, scratch):
         ("ann", "Watched B"): ("10", "https://i/bbbbbbbbbbb/maxres", "UC2", None, None, 120)}
 
 
+def test_refused_rows_load_once_their_category_is_listed(spark, scratch):
+    t = inputs(spark)
+    t["video_items"] = builders.video_items(spark, [("aaaaaaaaaaa", "30", "UC1", "PT1M")])
+    again = builders.entry("bob", "b2", 0, "2024-01-05T10:00:00Z", "Watched A", VIDEO + "aaaaaaaaaaa", "One")
+    bad = builders.entry("no good!", "n1", 0, "2024-01-05T10:00:00Z", "Watched A", VIDEO + "aaaaaaaaaaa", "One")
+    t["activity_export"] = t["activity_export"].unionByName(builders.activity(spark, [again, bad]))
+    loads.first_load(spark, **t, store=scratch, on_invalid="drop")
+    before = {(r.person, r.title) for r in read_history(spark, scratch).collect()}
+    assert before == {("ann", "Watched B"), ("bob", "Searched for x")}
+    del t["sync_state"]
+
+    def retry():
+        return {(r.export_file, r.entry_pos): (r.person, r.outcome, r.reasons)
+                for r in retry_quarantine(spark, scratch, **t).collect()}
+
+    refused = {("a2", 1): ("ANN", "refused", ["time"]), ("b1", 1): ("bob", "refused", ["time"]),
+               ("n1", 0): ("no good!", "refused", ["person"])}
+    assert retry() == refused | {(file, 0): (person, "refused", ["category"])
+                                 for file, person in (("a1", " Ann "), ("b1", "bob"), ("b2", "bob"))}
+    t["categories"] = t["categories"].unionByName(builders.categories(spark, [("30", "News")]))
+    assert retry() == refused | {("a1", 0): (" Ann ", "inserted", []), ("b1", 0): ("bob", "inserted", []),
+                                 ("b2", 0): ("bob", "repeat", [])}
+    assert {(r.person, r.title) for r in read_history(spark, scratch).collect()} == before | {
+        ("ann", "Watched A"), ("bob", "Watched A")}
+    assert {(r.export_file, r.entry_pos) for r in read_quarantine(spark, scratch).collect()} == set(refused)
+    assert retry() == refused
+
+
+def test_respelled_times_are_one_entry(spark, scratch):
+    t = inputs(spark)
+    respelled = [builders.entry(person, file, 0, time, title, VIDEO + "aaaaaaaaaaa", "One")
+                 for person, file, time, title in (
+                     ("ann", "a3", "2024-01-05T13:00:00+03:00", "Watched A"),
+                     ("ann", "a4", "2024-01-05T10:00:00.0Z", "Watched A"),
+                     ("bob", "b2", "2024-01-05T13:00:00+03:00", "watched A"))]  # another title
+    t["activity_export"] = t["activity_export"].unionByName(builders.activity(spark, respelled))
+    loads.first_load(spark, **t, store=scratch, on_invalid="drop")
+    kept = stored(spark, scratch, scratch)
+    assert len(kept) == 7
+    merged = merge_respelled_entries(spark, scratch, t["export_files"]).collect()
+    left = stored(spark, scratch, scratch)
+    assert sorted(r.copies for r in merged) == [1, 1, 1, 1, 3] and len(left) == 5 and set(left) < set(kept)
+    assert any("src_file='a1'" in row for row in left)
+    loads.first_load(spark, **t, store=scratch, on_invalid="drop")
+    assert {r.copies for r in merge_respelled_entries(spark, scratch, t["export_files"]).collect()} == {1}
+    assert stored(spark, scratch, scratch) == left
+
+
+def test_channels_meet_in_sittings(spark):
+    start = dt.datetime(2024, 1, 1, 10)
+    plays = [("ann", 0, "A"), ("ann", 5, "B"), ("ann", 9, "A"), ("ann", 35, None), ("ann", 60, "C"),
+             ("ann", 500, "A"), ("ann", 510, "B"), ("bob", 0, "A"), ("bob", 1, "C"), ("cy", 0, "D"),
+             ("dan", 0, "A"), ("dan", 31, "D")]
+    v = spark.createDataFrame([(p, start + dt.timedelta(minutes=m), c) for p, m, c in plays],
+                              "person string, time timestamp, channel_id string").withColumn(
+        "time_eat", F.col("time").cast("timestamp_ntz"))
+    assert sorted(map(tuple, related_channels(v).collect())) == [
+        ("A", 1, "C", 2, 2), ("A", 2, "B", 1, 2), ("B", 1, "A", 1, 2), ("B", 2, "C", 1, 1),
+        ("C", 1, "A", 2, 2), ("C", 2, "B", 1, 1)]
+    assert related_channels(v, k=1).count() == 3
+
+
 def test_metadata_is_that_of_the_time(spark, scratch):
     t = inputs(spark)
     loads.first_load(spark, **t, store=scratch, on_invalid="drop")

@@ -23,6 +23,8 @@ from watchlens.operators.as_watched import metadata_as_watched
 from watchlens.jobs.forget import forget_people, stored_people
 from watchlens.jobs.lookups import lookup_run, read_ledger
 from watchlens.jobs.month_summaries import distincts_for_months, write_month_summaries
+from watchlens.jobs.respelled import merge_respelled_entries
+from watchlens.jobs.retry import retry_quarantine
 from watchlens.jobs.rezone import rezone_history
 from watchlens.plans import audience, audits, channels, overview, rankings, sittings
 from watchlens.plans.history import (activity_from_tables, categories_from_tables,
@@ -507,6 +509,11 @@ def viewing_sessions_run(spark: SparkSession, root: str) -> DataFrame:
     return sittings.viewing_sessions(staged_watched(spark, root))
 
 
+def related_channels_run(spark: SparkSession, root: str) -> DataFrame:
+    """The ten channels that most people watch together with each channel."""
+    return sittings.related_channels(staged_watched(spark, root))
+
+
 def search_outcomes_run(spark: SparkSession, root: str) -> DataFrame:
     """Every search with the video watched next, if any within 30 minutes."""
     return sittings.search_outcomes(history_from_tables(spark, root))
@@ -575,6 +582,22 @@ def forget_person_run(spark: SparkSession, root: str) -> DataFrame:
     return stored_people(spark, f"{base}/store", f"{base}/archive")
 
 
+def retry_quarantine_run(spark: SparkSession, root: str) -> DataFrame:
+    """What becomes of the rows that a first load refused when the category feed has arrived."""
+    store = scratch_path(spark, "retry")
+    _first_load(spark, root, store)
+    t = _inputs(spark, root)
+    return retry_quarantine(spark, store, t["activity_export"], t["export_files"], t["video_items"],
+                            t["channel_items"], upsert_categories_run(spark, root))
+
+
+def merge_respelled_entries_run(spark: SparkSession, root: str) -> DataFrame:
+    """The entries of a loaded history once rows that differ only in the spelling of their time are merged."""
+    store = scratch_path(spark, "respelled")
+    _first_load(spark, root, store)
+    return merge_respelled_entries(spark, store, read_table(spark, root, "export_files"))
+
+
 def rezone_history_run(spark: SparkSession, root: str) -> DataFrame:
     """The history with New York wall-clock times, written by local year and read back."""
     rezoned = rezone_history(spark, history_from_tables(spark, root), "America/New_York",
