@@ -24,6 +24,9 @@ WIDTHS = (2, 3, 4)
 FILTERS = 12
 EMBEDDING = 6
 BATCH_WINDOWS = 1024
+TRAINING_BATCH = 128
+TRAINING_STEPS = 2_250  # wanted; small samples are seen at most MOST_PASSES times, large ones LEAST_PASSES
+LEAST_PASSES, MOST_PASSES = 3, 12
 
 
 class ByteNetwork(NamedTuple):
@@ -74,8 +77,9 @@ def window_logs(windows: np.ndarray, network: ByteNetwork) -> np.ndarray:
 
 
 def train_network(windows: np.ndarray, labels: np.ndarray, languages: list[str],
-                  epochs: int = 12, seed: int = 5) -> ByteNetwork:
+                  seed: int = 5) -> ByteNetwork:
     """Fits the network by Adam on labelled windows."""
+    batches = max(1, len(windows) // TRAINING_BATCH)
     rng = np.random.default_rng(seed)
     sizes = [(256, EMBEDDING), *((w * EMBEDDING, FILTERS) for w in WIDTHS),
              (len(WIDTHS) * FILTERS + 1, len(languages))]
@@ -83,8 +87,8 @@ def train_network(windows: np.ndarray, labels: np.ndarray, languages: list[str],
                for i, size in enumerate(sizes)]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     step = 0
-    for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // 128)):
+    for _ in range(min(max(TRAINING_STEPS // batches, LEAST_PASSES), MOST_PASSES)):
+        for rows in np.array_split(rng.permutation(len(windows)), batches):
             vectors, *filters, output = weights
             batch, n = windows[rows], len(rows)
             embedded = vectors[batch]
@@ -117,23 +121,20 @@ def train_network(windows: np.ndarray, labels: np.ndarray, languages: list[str],
 def learn_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork | None:
     """Trains on at most ``rows`` labelled documents, chosen by a hash.
 
-    ``docs`` has doc_id, text and lang and holds training documents only. Every chosen document gives
-    up to four of its windows. Without a labelled text there is no network.
+    ``docs`` has doc_id, text and lang and holds training documents only. The network learns from all
+    windows of the chosen documents. Without a labelled text there is no network.
     """
     known = docs.where("lang is not null and text rlike '\\\\p{L}'").select(
         "text", "lang", F.xxhash64("doc_id", "text").alias("place"))
     last = known.select("place").orderBy("place").limit(rows).agg(F.max("place")).first()[0]
     if last is None:
         return None
-    sample = known.where(F.col("place") <= last).limit(rows).toPandas()
-    languages = sorted(sample["lang"].unique())
-    windows, labels = [], []
-    for text, language in zip(sample["text"], sample["lang"]):
-        found, _ = _windows(text.lower().encode())
-        chosen = found[np.unique(np.linspace(0, len(found) - 1, 4).astype(int))]
-        windows.append(chosen)
-        labels += [languages.index(language)] * len(chosen)
-    return train_network(np.concatenate(windows), np.array(labels), languages)
+    windows, spoken = [], []
+    for row in known.where(F.col("place") <= last).limit(rows).toLocalIterator():
+        windows.append(_windows(row["text"].lower().encode())[0])
+        spoken += [row["lang"]] * len(windows[-1])
+    languages, labels = np.unique(spoken, return_inverse=True)
+    return train_network(np.concatenate(windows), labels, languages.tolist())
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:

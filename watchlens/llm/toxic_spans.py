@@ -83,11 +83,12 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def chain_marginals(emit: np.ndarray, moves: np.ndarray, lengths: np.ndarray,
-                    pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+                    repeats: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Probability of the toxic state at every place, by forward and backward recursion.
 
     ``emit`` has one column per sequence, the longest first, and holds the toxic state's log weight
-    over the other's. ``pairs`` also asks for the expected number of moves between states.
+    over the other's. ``repeats``, how often each sequence occurs, also asks for the expected number of
+    moves between states.
     """
     steps, n = emit.shape
     step = np.exp(moves)
@@ -109,13 +110,13 @@ def chain_marginals(emit: np.ndarray, moves: np.ndarray, lengths: np.ndarray,
         back[t, :a] = up / (up + step[0, 1] * after + step[0, 0] * other)
     joint = forward * back
     marginal = joint / (joint + (1 - forward) * (1 - back))
-    if not pairs:
+    if repeats is None:
         return marginal, None
     inside = np.arange(1, steps)[:, None] < lengths
     of = np.stack([1 - forward[:-1], forward[:-1]])
     to = np.stack([1 - back[1:], back[1:] * weight[1:]])
     both = of[:, None] * step[:, :, None, None] * to[None]
-    return marginal, (both / both.sum(axis=(0, 1)) * inside).sum(axis=(2, 3))
+    return marginal, (both / both.sum(axis=(0, 1)) * inside * repeats).sum(axis=(2, 3))
 
 
 def _document_features(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -124,26 +125,39 @@ def _document_features(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray
     return np.stack([np.ones(len(lengths)), np.log1p(inside.sum(axis=0)), inside.max(axis=0)])
 
 
-def _fit_chain(sequences: list[np.ndarray], labels: list[np.ndarray], words: int
-               ) -> tuple[np.ndarray, np.ndarray]:
+def _labelled_parts(ids: list[np.ndarray], toxic: np.ndarray) -> Counter:
+    """Every document in parts of WINDOW tokens, as (marks, labels), and how often each part occurs.
+
+    Most parts hold no marked word and are equal, so whole texts cost little more than the parts that do.
+    """
+    return Counter((part.tobytes(), ((part > 0) & bool(label)).tobytes())
+                   for doc, label in zip(ids, toxic) for at in range(0, len(doc), WINDOW)
+                   for part in [doc[at:at + WINDOW]])
+
+
+def _fit_chain(parts: Counter, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Gradient ascent on the likelihood of the labelled tokens, with a small quadratic penalty."""
+    sequences = [np.frombuffer(marks, np.int32) for marks, _ in parts]
+    labels = [np.frombuffer(label, bool) for _, label in parts]
     order = np.argsort([-len(s) for s in sequences], kind="stable")
     lengths = np.array([len(sequences[i]) for i in order])
+    repeats = np.array(list(parts.values()), float)[order]
     ids = np.zeros((lengths[0], len(order)), np.int64)
     wanted = np.zeros(ids.shape)
     for column, i in enumerate(order):
         ids[:lengths[column], column], wanted[:lengths[column], column] = sequences[i], labels[i]
     inside = np.arange(lengths[0])[:, None] < lengths
+    times = np.where(inside, repeats, 0)
     state = wanted.astype(np.int64)
     moved = np.zeros((2, 2))
-    np.add.at(moved, (state[:-1], state[1:]), inside[1:])
-    count = np.maximum(np.bincount(ids[inside], minlength=words + 1), 1)
+    np.add.at(moved, (state[:-1], state[1:]), times[1:])
+    count = np.maximum(np.bincount(ids[inside], times[inside], words + 1), 1)
     weights, moves = np.zeros(words + 1), np.zeros((2, 2))
     for _ in range(150):
-        marginal, expected = chain_marginals(weights[ids], moves, lengths, pairs=True)
-        slope = np.bincount(ids[inside], (wanted - marginal)[inside], words + 1)
+        marginal, expected = chain_marginals(weights[ids], moves, lengths, repeats)
+        slope = np.bincount(ids[inside], ((wanted - marginal) * times)[inside], words + 1)
         weights = np.clip(weights + 4 * slope / count - 0.002 * weights, -12, 12)
-        moves = np.clip(moves + (moved - expected) / max(inside.sum(), 1) * 4 - 0.002 * moves, -6, 6)
+        moves = np.clip(moves + (moved - expected) / max(times.sum(), 1) * 4 - 0.002 * moves, -6, 6)
     return weights, moves
 
 
@@ -164,17 +178,10 @@ def fit_field(texts: list[str], toxic: np.ndarray) -> TokenField:
     """
     words = {word: i + 1 for i, word in enumerate(marked_words(texts, toxic))}
     ids = [_ids(_tokens(text), words) for text in texts]
-    sequences, labels = [], []
-    for doc, label in zip(ids, toxic):
-        hits = np.nonzero(doc)[0]
-        start = max(0, int(hits[0]) - WINDOW // 2) if len(hits) else 0
-        if len(doc):
-            part = doc[start:start + WINDOW]
-            sequences.append(part)
-            labels.append((part > 0) & bool(label))
-    if not sequences:
+    parts = _labelled_parts(ids, toxic)
+    if not parts:
         return TokenField({}, np.full(1, CLEAN), np.zeros((2, 2)), np.array([CLEAN, 0, 0]))
-    weights, moves = _fit_chain(sequences, labels, len(words))
+    weights, moves = _fit_chain(parts, len(words))
     field = TokenField(words, weights, moves, np.zeros(3))
     features = np.concatenate([f for _, f, _ in _inferred(ids, field)], axis=1)
     order = np.concatenate([part for part, _, _ in _inferred(ids, field)])
