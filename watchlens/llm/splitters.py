@@ -5,7 +5,8 @@ from a hash of the row. A sample in which a record's chance grows with its size
 of that order, which cut it into many small ranges of about equal bytes. Ranges that still hold too
 much are cut again by a sample of their own. The largest range first, each then goes to the emptiest shard.
 
-Equal texts are neighbours. No boundary cuts a group of them, unless the group is larger than a shard.
+Equal texts are neighbours. A group of them that would fill a range by itself has ranges of its own, however
+many it needs, and these go to one shard together, unless the group is larger than a shard.
 """
 
 from __future__ import annotations
@@ -49,10 +50,10 @@ def _heavy_groups(records: DataFrame, least: float) -> pd.DataFrame:
         F.col("bytes") > least).toPandas()  # fewer than all bytes / least
 
 
-def _between_groups(splitters: np.ndarray, larger: np.ndarray) -> np.ndarray:
-    """Moves splitters to the start of their group of equal texts, but for those ``larger`` than a shard."""
+def _between_groups(splitters: np.ndarray, heavy: np.ndarray) -> np.ndarray:
+    """Moves splitters to the start of their group of equal texts, but for those in ``heavy`` groups."""
     starts = splitters >> ROW_BITS << ROW_BITS
-    return np.unique(np.where(np.isin(starts, larger), splitters, starts))
+    return np.unique(np.where(np.isin(starts, heavy), splitters, starts))
 
 
 def _placed(records: DataFrame, splitters: np.ndarray) -> DataFrame:
@@ -67,12 +68,12 @@ def _placed(records: DataFrame, splitters: np.ndarray) -> DataFrame:
 
 
 def _cut_ranges(records: DataFrame, total: int, ranges: int, shards: int) -> tuple[DataFrame, pd.DataFrame]:
-    """The records with their ranges, and every range's bytes and rows."""
+    """The records with their ranges, and every range's bytes, rows and unit: what must share its shard."""
     heavy = _heavy_groups(records, total / ranges)
     starts = heavy["start"].to_numpy(np.int64)
-    larger = starts[heavy["bytes"] > total / shards]
+    together = starts[heavy["bytes"] <= total / shards]
     ends = starts + (1 << ROW_BITS)
-    splitters = np.union1d(_between_groups(_splitters(records, total, ranges), larger),
+    splitters = np.union1d(_between_groups(_splitters(records, total, ranges), starts),
                            np.append(starts, ends[ends > starts]))
     most = OVERFULL * total / ranges
     while True:
@@ -82,19 +83,19 @@ def _cut_ranges(records: DataFrame, total: int, ranges: int, shards: int) -> tup
             F.min("key").alias("first"), F.max("key").alias("last")).toPandas().sort_values("range")
         first, last = (filled[name].to_numpy(np.int64) for name in ("first", "last"))
         group = first >> ROW_BITS << ROW_BITS
-        divisible = (last >> ROW_BITS << ROW_BITS > group) | np.isin(group, larger) & (last > first)
+        divisible = (last >> ROW_BITS << ROW_BITS > group) | np.isin(group, starts) & (last > first)
         overfull = filled[(filled["bytes"] > most) & divisible]
         inside = placed.where(F.col("range").isin(overfull["range"].tolist()))
         more = splitters if overfull.empty else np.union1d(splitters, _between_groups(_splitters(
             inside, int(overfull["bytes"].sum()),
-            int(np.ceil(2 * overfull["bytes"].sum() / most)) + len(overfull)), larger))
+            int(np.ceil(2 * overfull["bytes"].sum() / most)) + len(overfull)), starts))
         if len(more) == len(splitters):
-            return placed, filled
+            return placed, filled.assign(unit=np.where(np.isin(group, together), group, first))
         splitters = more
 
 
 def _emptiest_first(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each range."""
+    """The shard of each unit of ranges."""
     held = [(0, shard) for shard in range(shards)]
     found = np.zeros(len(sizes), np.int32)
     for at in np.argsort(-sizes, kind="stable"):
@@ -124,7 +125,9 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     total = records.agg(F.sum("size")).first()[0] or 0
     ranges = shards * max(RANGES_PER_SHARD, -(-total // (shards * RANGE_BYTES)))
     placed, filled = _cut_ranges(records, max(total, 1), ranges, shards)
-    filled["shard"] = _emptiest_first(filled["bytes"].to_numpy(np.int64), shards)
+    units = filled.groupby("unit")["bytes"].sum()
+    filled["shard"] = filled["unit"].map(dict(zip(units.index, _emptiest_first(units.to_numpy(np.int64), shards))))
+    filled["shard"] = filled["shard"].astype(np.int32)
     filled["first_slot"] = filled.groupby("shard")["rows"].cumsum() - filled["rows"]
     starts = spark.createDataFrame(filled[["range", "shard", "first_slot"]],
                                    "range int, shard int, first_slot long")
