@@ -8,11 +8,14 @@ import json
 import pytest
 
 from watchlens import runs
+from tests import builders
 from watchlens.jobs.loads import load_enriched_files
+from watchlens.jobs.onboard import onboard_people
 from watchlens.schemas import ACTIVITY_ENTRY, CATEGORY_LIST, LANDED_FILES
 from watchlens.sources.landed_files import check_landed_files, export_entries
 from watchlens.store.bookmarks import read_bookmarks
 from watchlens.store.history import read_history
+from watchlens.store.quarantine import read_quarantine
 
 LANDED = dt.datetime(2024, 1, 1)
 SEARCH = '{"title": "Searched for tea", "time": "2024-01-02T10:00:00Z"}'
@@ -87,3 +90,36 @@ def test_enriched_files_load_as_they_stand(spark, scratch):
     refused = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert {(r["export_file"], r["reasons"][0]) for r in refused} == {
         ("person=pa/3.json", "category"), ("person=pb/1.json", "file")}
+
+
+def test_onboarding_reports_every_person(spark, scratch):
+    """Made-up files: a sound one with a repeated, an untimed and a watched entry, and several refused ones."""
+    watched = ('{"title": "Watched tea", "titleUrl": "https://www.youtube.com/watch?v=aaaaaaaaaaa", '
+               '"time": "2024-01-03T10:00:00Z", "activityControls": ["YouTube watch history"]}')
+    whole = f'[{SEARCH}, {SEARCH}, {watched}, {{"title": "Liked tea", "time": "yesterday"}}]'
+    files = spark.createDataFrame([(path, LANDED, text) for path, text in [
+        ("person=pa/a.json", whole), ("person=PA/b.json", f"[{SEARCH}"), ("person=pa/c.json", whole),
+        ("person=mo/a.json", f"[{watched}]"), ("person=m_o/a.json", whole)]], LANDED_FILES)
+    tables = (builders.video_items(spark, [("aaaaaaaaaaa", "10", "UC1", "PT1M")]),
+              builders.channel_items(spark, [("UC1", "KE")]), builders.categories(spark, [("10", "Music")]))
+    span = dt.datetime(2024, 1, 2, 13), dt.datetime(2024, 1, 3, 13)
+    for inserted in (2, 0):
+        found = onboard_people(spark, files, *tables, f"{scratch}/store", f"{scratch}/archive").collect()
+        assert sorted(map(tuple, found)) == [("mo", 1, 1, 0, 0, 0, 0, None, None),
+                                             ("pa", 3, 1, 8, 2, inserted, 1, *span)]
+    assert {(r.export_file, r.entry_pos): r.reasons for r in read_quarantine(spark, f"{scratch}/store").collect()} == {
+        ("person=PA/b.json", None): ["broken"], ("person=mo/a.json", None): ["wrong export"],
+        ("person=m_o/a.json", None): ["invalid person"], ("person=pa/a.json", 3): ["time"],
+        ("person=pa/c.json", 3): ["time"]}
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_onboarding_counts_agree_with_the_file_check(spark, data_dir, tables):
+    root = f"{data_dir}/{tables}"
+    verdicts = runs.check_landed_files_run(spark, root).collect()
+    found = runs.onboard_people_run(spark, root).collect()
+    valid = [r for r in verdicts if r.verdict != "invalid person"]
+    assert sum(r.files for r in found) == len(valid)
+    assert sum(r.files_refused for r in found) == sum(r.verdict != "ok" for r in valid)
+    assert sum(r.rows_read for r in found) == sum(r.entries for r in valid if r.verdict == "ok")
+    assert all(r.videos <= r.rows_inserted <= r.rows_read - r.rows_rejected for r in found)

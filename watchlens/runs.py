@@ -23,6 +23,7 @@ from watchlens.operators.as_watched import metadata_as_watched
 from watchlens.jobs.forget import forget_people, stored_people
 from watchlens.jobs.lookups import lookup_run, read_ledger
 from watchlens.jobs.month_summaries import distincts_for_months, write_month_summaries
+from watchlens.jobs.onboard import onboard_people
 from watchlens.jobs.respelled import merge_respelled_entries
 from watchlens.jobs.retry import retry_quarantine
 from watchlens.jobs.rezone import rezone_history
@@ -626,3 +627,10 @@ def load_enriched_files_run(spark: SparkSession, root: str) -> DataFrame:
     loads.load_enriched_files(spark, read_table(spark, root, "enriched_files"),
                               read_table(spark, root, "category_list"), store)
     return read_history(spark, store).select("person", *HISTORY_COLUMNS[1:])
+
+
+def onboard_people_run(spark: SparkSession, root: str) -> DataFrame:
+    """What arrived of each person when all landed export files are checked and loaded into a fresh store."""
+    base = scratch_path(spark, "onboard")
+    return onboard_people(spark, *[read_table(spark, root, name) for name in (
+        "raw_files", "video_items", "channel_items", "category_list")], f"{base}/store", f"{base}/archive")
