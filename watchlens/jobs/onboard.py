@@ -44,7 +44,8 @@ def onboard_people(spark: SparkSession, files: DataFrame, video_items: DataFrame
         people = verdicts.where(is_valid_slug(slug)).groupBy(slug.alias("person")).agg(
             F.count("*").alias("files"), F.count_if(F.col("verdict") != "ok").alias("files_refused"))
         history = read_history(spark, store)
-        spans = history.groupBy("person").agg(F.min("time_eat").alias("first_time"), F.max("time_eat").alias("last_time"))
+        spans = history.groupBy("person").agg(F.min("time_eat").alias("first_time"),
+                                              F.max("time_eat").alias("last_time"))
         videos = watched_videos(history).groupBy("person").agg(F.count("*").alias("videos"))
         return stage(spark, people.join(loaded, "person", "left").join(spans, "person", "left")
                      .join(videos, "person", "left").na.fill(0, COUNTS)
