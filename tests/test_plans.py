@@ -8,6 +8,7 @@ import pytest
 
 from watchlens import runs
 from watchlens.operators.filters import slice_time
+from watchlens.plans.history import history_from_tables
 from watchlens.store.history import read_history
 
 REPORTS = ["headline_stats", "content_mix", "videos_per_day", "watch_time", "region_share",
@@ -54,3 +55,14 @@ def test_time_slice_reaches_the_parquet_scan(spark, scratch, root):
     assert "PushedFilters: [IsNotNull(time_eat), GreaterThanOrEqual(time_eat" in plan
     partitions = re.search(r"PartitionFilters: \[([^\]]*)", plan).group(1)
     assert "year" in partitions
+
+
+def test_history_shuffles_entries_once(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = history_from_tables(spark, f"{data_dir}/sf0.001")
+        plan = history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(entry_key" in plan
+    assert "hashpartitioning(person" not in plan
