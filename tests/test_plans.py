@@ -66,3 +66,11 @@ def test_history_shuffles_entries_once(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(entry_key" in plan
     assert "hashpartitioning(person" not in plan
+
+
+@pytest.mark.parametrize("run", ["channel_profile"])
+def test_staged_reports_keep_only_the_columns_they_read(spark, data_dir, monkeypatch, run):
+    kept = []
+    monkeypatch.setattr(runs, "stage", lambda spark, df, label: kept.extend(df.columns) or df)
+    getattr(runs, f"{run}_run")(spark, f"{data_dir}/sf0.001")
+    assert kept and not {"activity_hash", "header", "channel_url"} & set(kept)
