@@ -20,5 +20,6 @@ def rezone_history(spark: SparkSession, history: DataFrame, zone: str, path: str
     spark.range(1).select(wall_clock(F.timestamp_micros("id"))).collect()
     local = (history.drop("year").withColumn("time_local", wall_clock(F.col("time")))
              .withColumn("year", F.year("time_local")))
-    (local.hint("rebalance", F.col("year")).write.mode("error").partitionBy("year").parquet(path))
+    (local.hint("rebalance", F.col("year")).write.mode("error").option("compression", "zstd")
+     .partitionBy("year").parquet(path))
     return spark.read.schema(local.schema).parquet(path)
