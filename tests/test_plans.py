@@ -68,7 +68,8 @@ def test_history_shuffles_entries_once(spark, data_dir):
     assert "hashpartitioning(person" not in plan
 
 
-@pytest.mark.parametrize("run", ["channel_profile", "channel_leaderboard", "viewing_sessions", "channel_race"])
+@pytest.mark.parametrize("run", ["videos_per_day", "viewing_sessions", "channel_leaderboard", "channel_race",
+                                 "channel_profile"])
 def test_staged_reports_keep_only_the_columns_they_read(spark, data_dir, monkeypatch, run):
     kept = []
     monkeypatch.setattr(runs, "stage", lambda spark, df, label: kept.extend(df.columns) or df)
