@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
+from tests import builders as b
 from watchlens import runs
 from watchlens.operators.filters import slice_time
 from watchlens.plans.history import history_from_tables
@@ -68,6 +70,27 @@ def test_history_shuffles_entries_once(spark, data_dir):
     assert "hashpartitioning(person" not in plan
 
 
+def test_copies_without_the_control_or_with_moved_text_are_one_entry(spark, scratch):
+    # Made-up rows: the last two give the same key text, as the bar may belong to the URL or to the title.
+    url, time = "https://www.youtube.com/watch?v=aaaaaaaaaaa", "2024-01-01T10:00:00Z"
+    tables = {
+        "activity_export": b.activity(spark, [
+            b.entry("ann", "f1", 0, time, "Watched one", url, controls=[]),
+            b.entry("ann", "f2", 0, time, "Watched one", url),
+            b.entry("ann", "f1", 1, time, "&v=bbbbbbbbbbb|x", "https://www.youtube.com/watch?"),
+            b.entry("ann", "f2", 1, time, "x", "https://www.youtube.com/watch?|&v=bbbbbbbbbbb")]),
+        "export_files": b.export_files(spark, [("f1", "ann", dt.datetime(2024, 2, 1)),
+                                               ("f2", "ann", dt.datetime(2024, 3, 1))]),
+        "video_items": b.video_items(spark, [("aaaaaaaaaaa", "10", "c1", "PT1M"), ("bbbbbbbbbbb", "10", "c1", "PT1M")]),
+        "channel_items": b.channel_items(spark, [("c1", "KE")]),
+        "category_list": b.categories(spark, [("10", "Music")])}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    rows = history_from_tables(spark, scratch, keep_source=True).orderBy("src_pos").collect()
+    assert [(r["src_file"], r["src_pos"], r["video_id"], r["category_id"]) for r in rows] == [
+        ("f1", 0, None, None), ("f1", 1, None, None)]
+
+
 @pytest.mark.parametrize("run", ["videos_per_day", "viewing_sessions", "channel_leaderboard", "channel_race",
                                  "channel_profile"])
 def test_staged_reports_keep_only_the_columns_they_read(spark, data_dir, monkeypatch, run):
