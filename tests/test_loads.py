@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from watchlens.operators.normalize import normalize
 from watchlens.operators.validate import passing_rows
 from watchlens.plans.history import checked_from_tables, enriched_from_tables, history_from_tables
 from watchlens.schemas import HISTORY_COLUMNS
+from watchlens.session import staging
 from watchlens.sources.exports import read_activity, slug_rejects
 from watchlens.sources.tables import read_table
 from watchlens.store.archive import read_archive, stored_keys, write_activity_archive
@@ -224,3 +226,22 @@ def test_archive_append_reads_its_own_people_only(spark, root, scratch):
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert f"= {person})" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert {r.person for r in keys.collect()} == {person}
+
+
+def test_load_numbers_copies_in_the_batch_that_it_stores(spark, root, scratch, monkeypatch):
+    kept = {}
+
+    @contextmanager
+    def noting(session, keep_after_failure=False):
+        with staging(session, keep_after_failure) as keep:
+            def note(df, label):
+                kept[label] = df.columns
+                return keep(df, label)
+            yield note
+
+    monkeypatch.setattr(loads, "staging", noting)
+    for batches in ({"load-batch", "history-insert"}, {"load-batch", "history-insert", "new-keys"}):
+        first_load(spark, root, f"{scratch}/store")
+        assert set(kept) == batches
+    assert "copy" in kept["load-batch"] and "time_text" not in kept["load-batch"]
+    assert kept["new-keys"] == ["year", "person", "activity_hash"]
