@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watchlens.functions import parse_instant
 from watchlens.jobs import loads
+from watchlens.jobs.lookups import LEDGER, lookup_run, lookup_runs, read_ledger
 from watchlens.operators.normalize import normalize
 from watchlens.operators.validate import passing_rows
 from watchlens.plans.history import checked_from_tables, enriched_from_tables, history_from_tables
@@ -245,3 +247,19 @@ def test_load_numbers_copies_in_the_batch_that_it_stores(spark, root, scratch, m
         assert set(kept) == batches
     assert "copy" in kept["load-batch"] and "time_text" not in kept["load-batch"]
     assert kept["new-keys"] == ["year", "person", "activity_hash"]
+
+
+def test_lookup_runs_at_once_equal_single_runs(spark, scratch):
+    day = dt.datetime(2024, 1, 1)
+    times = [day + dt.timedelta(days=n) for n in (0, 0.5, 1, 2, 3, 9)]
+    ids = spark.createDataFrame([("v1", times[0]), ("gone", times[0]), ("v2", times[3])], "id string, known_at timestamp")
+    videos = spark.createDataFrame([("v1", "c1"), ("v2", "c2")], "video_id string, channel_id string")
+    channels = spark.createDataFrame([("c1",)], "channel_id string")
+    at_once = lookup_runs(spark, f"{scratch}/once", 0, times, ids, videos, channels)
+    for run, now in enumerate(times):
+        known = ids.where(F.col("known_at") == F.lit(now))
+        single = lookup_run(spark, f"{scratch}/single", run, known, videos, channels, now)
+        assert rows_of(read_ledger(spark, f"{scratch}/once", run), LEDGER.names) == rows_of(single, LEDGER.names)
+    asks = {r["id"]: (r["answered"], r["asks"], r["last_asked"]) for r in at_once.collect()}
+    assert asks == {"v1": (True, 1, times[0]), "c1": (True, 1, times[0]), "v2": (True, 1, times[3]),
+                    "gone": (False, 4, times[5]), "c2": (False, 3, times[5])}
