@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,6 +154,25 @@ def test_channels_meet_in_sittings(spark):
     assert related_channels(v, k=1).count() == 3
 
 
+def test_long_sittings_meet_in_blocks(spark):
+    """Made-up plays; blocks of five channels give the counts of all pairs."""
+    rng = random.Random(3)
+    sittings = [(f"p{n % 4}", n, rng.sample(range(40), rng.choice((1, 3, 30)))) for n in range(24)]
+    v = spark.createDataFrame(
+        [(person, DAY + dt.timedelta(days=n, minutes=m), f"UC{channel}")
+         for person, n, held in sittings for m, channel in enumerate(held)],
+        "person string, time timestamp, channel_id string").withColumn("time_eat", F.col("time").cast("timestamp_ntz"))
+    met = defaultdict(list)
+    for person, _, held in sittings:
+        for one, other in itertools.permutations(held, 2):
+            met[f"UC{one}", f"UC{other}"].append(person)
+    want = []
+    for channel in {one for one, _ in met}:
+        best = sorted((-len(set(people)), -len(people), other) for (one, other), people in met.items() if one == channel)
+        want += [(channel, rank, other, -people, -n) for rank, (people, n, other) in enumerate(best[:10], 1)]
+    assert sorted(map(tuple, related_channels(v, block=5).collect())) == sorted(want)
+
+
 def test_metadata_is_that_of_the_time(spark, scratch):
     t = inputs(spark)
     loads.first_load(spark, **t, store=scratch, on_invalid="drop")
