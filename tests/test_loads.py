@@ -17,7 +17,7 @@ from watchlens.operators.normalize import normalize
 from watchlens.operators.validate import passing_rows
 from watchlens.plans.history import checked_from_tables, enriched_from_tables, history_from_tables
 from watchlens.schemas import HISTORY_COLUMNS
-from watchlens.session import staging
+from watchlens.session import stage, staging
 from watchlens.sources.exports import read_activity, slug_rejects
 from watchlens.sources.tables import read_table
 from watchlens.store.archive import read_archive, stored_keys, write_activity_archive
@@ -88,6 +88,19 @@ def test_file_by_file_appends_equal_one_load(spark, root, scratch):
         history_from_tables(spark, root), HISTORY_COLUMNS)
 
 
+def test_first_append_of_staged_rows_stages_nothing(spark, root, scratch):
+    staged = []
+
+    def keep(rows, label):
+        staged.append(label)
+        return stage(spark, rows, label)
+
+    batch = stage(spark, history_from_tables(spark, root, keep_source=True), "batch")
+    inserted = append_history(spark, batch, f"{scratch}/store", keep, distinct=True)
+    assert staged == [] and inserted.count() == read_history(spark, f"{scratch}/store").count() == batch.count()
+    assert append_history(spark, batch, f"{scratch}/store", keep, distinct=True).count() == 0
+
+
 def test_incremental_without_bookmarks_equals_full_load(spark, root, scratch):
     t = tables(spark, root)
     no_marks = t["sync_state"].limit(0)
