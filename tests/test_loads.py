@@ -263,3 +263,14 @@ def test_lookup_runs_at_once_equal_single_runs(spark, scratch):
     asks = {r["id"]: (r["answered"], r["asks"], r["last_asked"]) for r in at_once.collect()}
     assert asks == {"v1": (True, 1, times[0]), "c1": (True, 1, times[0]), "v2": (True, 1, times[3]),
                     "gone": (False, 4, times[5]), "c2": (False, 3, times[5])}
+
+
+def test_backfill_fills_rows_that_another_time_zone_put_into_another_year(spark, root, scratch):
+    t = tables(spark, root)
+    history = history_from_tables(spark, root, keep_source=True)
+    (history.drop("content_type", "landed_at").withColumn("year", F.year("time_eat") + 1)
+     .write.partitionBy("year").parquet(f"{scratch}/old"))
+    filled = loads.backfill_content_type(spark, f"{scratch}/old", enriched_from_tables(spark, root),
+                                         t["export_files"], t["category_list"], f"{scratch}/filled")
+    columns = ["person", "activity_hash", "content_type"]
+    assert rows_of(filled, columns) == rows_of(history, columns)
