@@ -20,6 +20,7 @@ from watchlens.schemas import HISTORY_COLUMNS
 from watchlens.session import staging
 from watchlens.sources.exports import read_activity, slug_rejects
 from watchlens.sources.tables import read_table
+from watchlens.store import tables as stored_tables
 from watchlens.store.archive import read_archive, stored_keys, write_activity_archive
 from watchlens.store.bookmarks import latest_version, read_bookmarks
 from watchlens.store.history import append_history, read_history
@@ -274,3 +275,14 @@ def test_backfill_fills_rows_that_another_time_zone_put_into_another_year(spark,
                                          t["export_files"], t["category_list"], f"{scratch}/filled")
     columns = ["person", "activity_hash", "content_type"]
     assert rows_of(filled, columns) == rows_of(history, columns)
+
+
+@pytest.mark.parametrize("fill_files", [0, 100_000])
+def test_replaced_partitions_are_compressed_and_leave_the_others(spark, scratch, monkeypatch, fill_files):
+    monkeypatch.setattr(stored_tables, "ROWS_THAT_FILL_FILES", fill_files)
+    path = f"{scratch}/table"
+    spark.createDataFrame([(1, 2020), (2, 2021), (3, 2022)], "id int, year int").write.partitionBy("year").parquet(path)
+    stored_tables.replace_partitions(
+        spark.createDataFrame([(4, 2020), (5, 2020)], "id int, year int"), path, "year", [2020, 2021])
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {(4, 2020), (5, 2020), (3, 2022)}
+    assert list(Path(path, "year=2020").glob("*.zstd.parquet"))
