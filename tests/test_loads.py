@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests import builders
 from watchlens.functions import parse_instant
 from watchlens.jobs import loads
 from watchlens.jobs.lookups import LEDGER, lookup_run, lookup_runs, read_ledger
@@ -266,15 +267,22 @@ def test_lookup_runs_at_once_equal_single_runs(spark, scratch):
                     "gone": (False, 4, times[5]), "c2": (False, 3, times[5])}
 
 
-def test_backfill_fills_rows_that_another_time_zone_put_into_another_year(spark, root, scratch):
-    t = tables(spark, root)
-    history = history_from_tables(spark, root, keep_source=True)
-    (history.drop("content_type", "landed_at").withColumn("year", F.year("time_eat") + 1)
-     .write.partitionBy("year").parquet(f"{scratch}/old"))
-    filled = loads.backfill_content_type(spark, f"{scratch}/old", enriched_from_tables(spark, root),
-                                         t["export_files"], t["category_list"], f"{scratch}/filled")
+def test_backfill_fills_rows_that_another_time_zone_put_into_another_year(spark, scratch):
+    url = "https://www.youtube.com/watch?v=aaaaaaaaaaa"
+    export = builders.activity(spark, [
+        builders.entry("ann", "a1", 0, "2024-12-31T22:30:00Z", "Watched A", url, "One"),
+        builders.entry("ann", "a1", 1, "2024-05-05T10:00:00Z", "Watched B", url, "One", ad=True)])
+    files = builders.export_files(spark, [("a1", "ann", dt.datetime(2025, 1, 1))])
+    videos = builders.video_items(spark, [("aaaaaaaaaaa", "10", "UC1", "PT1M")])
+    archive = loads.enrich_rows(read_activity(export), videos, builders.channel_items(spark, [("UC1", "KE")]))
+    listed = builders.categories(spark, [("10", "Music")])
+    loads.full_load(spark, archive, files, listed, builders.sync_state(spark, [("ann", None)]), f"{scratch}/store")
+    history = read_history(spark, f"{scratch}/store")
+    history.drop("content_type").withColumn("year", F.year("time")).write.partitionBy("year").parquet(f"{scratch}/old")
+    filled = loads.backfill_content_type(spark, f"{scratch}/old", archive, files, listed, f"{scratch}/filled")
     columns = ["person", "activity_hash", "content_type"]
     assert rows_of(filled, columns) == rows_of(history, columns)
+    assert filled.where("content_type is null").isEmpty() and filled.count() == 2
 
 
 @pytest.mark.parametrize("fill_files", [0, 100_000])
