@@ -9,6 +9,7 @@ import pytest
 
 from tests import builders as b
 from watchlens import runs
+from watchlens.operators import enrich
 from watchlens.operators.filters import slice_time
 from watchlens.plans.history import history_from_tables
 from watchlens.store.history import read_history
@@ -70,6 +71,24 @@ def test_history_shuffles_entries_once(spark, data_dir):
     assert "hashpartitioning(person" not in plan
 
 
+def test_many_entries_are_dealt_into_parts_that_a_task_can_sort(spark, data_dir, monkeypatch):
+    def history():
+        return history_from_tables(spark, f"{data_dir}/sf0.001", keep_source=True)
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        expected = sorted(map(str, history().collect()))
+        monkeypatch.setattr(enrich, "ENTRIES_PER_TASK", 100)
+        dealt = history()
+        parts = set(re.findall(r"hashpartitioning\(entry_key[^,]*, (\d+)\)", plan_text(dealt)))
+        found = sorted(map(str, dealt.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    entries = spark.read.parquet(f"{data_dir}/sf0.001/activity_export.parquet").count()
+    assert len(parts) == 1 and 8 < int(parts.pop()) <= -(-entries // 100)
+    assert found == expected
+
+
 def test_copies_without_the_control_or_with_moved_text_are_one_entry(spark, scratch):
     # Made-up rows: the last two give the same key text, as the bar may belong to the URL or to the title.
     url, time = "https://www.youtube.com/watch?v=aaaaaaaaaaa", "2024-01-01T10:00:00Z"
