@@ -71,22 +71,30 @@ def test_history_shuffles_entries_once(spark, data_dir):
     assert "hashpartitioning(person" not in plan
 
 
-def test_many_entries_are_dealt_into_parts_that_a_task_can_sort(spark, data_dir, monkeypatch):
-    def history():
-        return history_from_tables(spark, f"{data_dir}/sf0.001", keep_source=True)
-
+def test_many_entries_are_dealt_into_parts_that_a_task_can_sort(spark, scratch, monkeypatch):
+    # Made-up rows: each entry comes twice, and every third has no video.
+    entries = [(f"2024-01-01T10:00:{i:02}Z", f"Watched {i}",
+                f"https://www.youtube.com/watch?v=aaaaaaaaa{i:02}" if i % 3 else None) for i in range(60)]
+    tables = {
+        "activity_export": b.activity(spark, [b.entry("ann", file, i, *entry) for file in ("f1", "f2")
+                                              for i, entry in enumerate(entries)]),
+        "export_files": b.export_files(spark, [("f1", "ann", dt.datetime(2024, 2, 1)),
+                                               ("f2", "ann", dt.datetime(2024, 3, 1))]),
+        "video_items": b.video_items(spark, [(f"aaaaaaaaa{i:02}", "10", "c1", "PT1M") for i in range(50)]),
+        "channel_items": b.channel_items(spark, [("c1", "KE")]),
+        "category_list": b.categories(spark, [("10", "Music")])}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    monkeypatch.setattr(enrich, "ENTRIES_PER_TASK", 10)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        expected = sorted(map(str, history().collect()))
-        monkeypatch.setattr(enrich, "ENTRIES_PER_TASK", 100)
-        dealt = history()
-        parts = set(re.findall(r"hashpartitioning\(entry_key[^,]*, (\d+)\)", plan_text(dealt)))
-        found = sorted(map(str, dealt.collect()))
+        history = history_from_tables(spark, scratch, keep_source=True)
+        assert re.findall(r"hashpartitioning\(entry_key[^,]*, (\d+)\)", plan_text(history)) == ["12"]
+        rows = history.orderBy("src_pos").collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    entries = spark.read.parquet(f"{data_dir}/sf0.001/activity_export.parquet").count()
-    assert len(parts) == 1 and 8 < int(parts.pop()) <= -(-entries // 100)
-    assert found == expected
+    assert [(r["src_file"], r["src_pos"], r["category_id"]) for r in rows] == [
+        ("f1", i, "10" if i % 3 and i < 50 else None) for i in range(60)]
 
 
 def test_copies_without_the_control_or_with_moved_text_are_one_entry(spark, scratch):
